@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.quality import expect_all_or_drop
+from marquee.operators.quality import QualityLedger, expect_all_or_drop
 from marquee.schemas import BY_ENTITY, FeedSpec
 from marquee.session import configure
 
@@ -51,3 +51,10 @@ def bronze_batch(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
 
 def bronze_frames(spark: SparkSession, feeds_dir: str) -> dict[str, DataFrame]:
     return {e: bronze_batch(spark, feeds_dir, e) for e in BY_ENTITY}
+
+
+def bronze_ledgered(spark: SparkSession, feeds_dir: str, entity: str, ledger: QualityLedger) -> DataFrame:
+    """Bronze rows of ``entity`` whose rule counts are observed by ``ledger`` when written."""
+    spec = BY_ENTITY[entity]
+    kept = ledger.expect_all_or_drop(read_feed(spark, feeds_dir, entity), spec.bronze_dataset, spec.bronze_rules)
+    return with_batch_lineage(kept)
