@@ -35,7 +35,7 @@ def build_session(app: str = "marquee", master: str | None = None, **conf: str)
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
-    settings = {**SESSION_DEFAULTS, "spark.ui.enabled": "false", **conf}
+    settings = {**SESSION_DEFAULTS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}
     for k, v in settings.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
