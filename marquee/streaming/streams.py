@@ -156,7 +156,9 @@ def stream_dedup_bookings(spark: SparkSession, feeds_dir: str) -> DataFrame:
     cols = ["booking_id", "updated_at", "booking_status", "tickets_count", "net_amount", "source_file", "_ev"]
 
     def versions(on_time: DataFrame, batch_id: int) -> DataFrame:
-        w = Window.partitionBy("booking_id", "updated_at").orderBy("landed_at", "source_file")
+        w = Window.partitionBy("booking_id", "updated_at").orderBy(
+            "landed_at", "source_file", *[F.col(c).asc_nulls_last() for c in ("booking_status", "tickets_count", "net_amount")]
+        )
         first = on_time.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*cols)
         low = on_time.agg(F.min("_ev")).first()[0]
         seen = read_output(spark, state, "versions", VERSION_SCHEMA, before_batch=batch_id)
