@@ -40,7 +40,16 @@ def _categorical(cols: list[str]) -> list[StringIndexer]:
     return [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cols]
 
 
-def _classifier(spark: SparkSession, name: str, df: DataFrame, key: str, cat: list[str], num: list[str], date_col: str):
+def _classifier(
+    spark: SparkSession,
+    name: str,
+    df: DataFrame,
+    key: str,
+    cat: list[str],
+    num: list[str],
+    date_col: str,
+    gbt: GBTClassifier | None = None,
+):
     """Fit a gradient-boosted classifier on rows before the cut-off, score the rest."""
     df = df.withColumn("label", F.col("label").cast("double"))
     for c in cat:
@@ -55,7 +64,7 @@ def _classifier(spark: SparkSession, name: str, df: DataFrame, key: str, cat: li
         VectorAssembler(
             inputCols=[f"{c}_ix" for c in cat] + imputed + [f"{c}_isnull" for c in num], outputCol="features"
         ),
-        GBTClassifier(maxIter=40, maxDepth=5, maxBins=64, seed=7),
+        gbt or GBTClassifier(maxIter=40, maxDepth=5, maxBins=64, seed=7),
     ]
     for c in num:
         train = train.withColumn(f"{c}_isnull", F.col(c).isNull().cast("double"))
@@ -96,11 +105,15 @@ def booking_cancellation_model(spark: SparkSession, feeds_dir: str) -> DataFrame
         "base_price",
         "loyalty_tier",
     )
+    # Cancellation depends weakly on what is known at booking time: lead time
+    # carries most of the signal, channel and price a little.  A shallow model
+    # on those generalizes better than a deep one on every allowed feature.
     out = _classifier(
         spark, "cancellation", feats, "booking_id",
-        ["booking_channel", "has_coupon", "city_segment", "day_part", "loyalty_tier", "show_weekday"],
-        ["tickets_count", "lead_hours", "base_price"],
+        ["booking_channel"],
+        ["lead_hours", "base_price"],
         "booking_date",
+        GBTClassifier(maxIter=30, maxDepth=2, stepSize=0.1, seed=7),
     )
     return out.select("booking_id", F.col("p").alias("cancel_probability"), "label")
 
