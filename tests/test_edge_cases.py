@@ -198,3 +198,20 @@ def test_customer_email_lower_cased_and_shape_checked(spark):
     feeds = base(customers=[customer(email="Mixed@Example.COM"), customer("CU2", email="nobody.example.com")])
     out = L.silver_customers_job(spark, write_feeds(spark, feeds))
     assert rows(out, "customer_id", "email") == [("CU1", "mixed@example.com")]
+
+
+def test_screen_conflicts_pairs_once_across_midnight(spark):
+    feeds = base(
+        shows=[
+            show("SH1", show_start_ts="2025-07-05T22:00:00", show_end_ts="2025-07-06T00:40:00"),
+            show("SH2", show_start_ts="2025-07-06T00:20:00", show_end_ts="2025-07-06T02:00:00", show_date="2025-07-06"),
+            show("SH3", show_start_ts="2025-07-06T02:00:00", show_end_ts="2025-07-06T03:00:00", show_date="2025-07-06"),
+            show("SH4", show_start_ts="2025-07-05T23:00:00", show_end_ts="2025-07-06T01:00:00", screen_id="SCR02"),
+            show("SH5", show_start_ts="2025-07-05T23:30:00", show_end_ts="2025-07-06T01:00:00", show_status="CANCELLED"),
+        ],
+        bookings=[],
+        payments=[],
+    )
+    out = R.show_schedule_conflicts(spark, write_feeds(spark, feeds))
+    # SH2 ends exactly when SH3 starts (no conflict); SH4 is on another screen; SH5 is cancelled.
+    assert rows(out, "show_id_a", "show_id_b", "overlap_minutes") == [("SH1", "SH2", 20)]
