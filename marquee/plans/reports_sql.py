@@ -312,3 +312,124 @@ FROM (SELECT *, {money('refund_amount')} AS r, {money('transaction_amount')} AS
       WHERE payment_status = 'REFUNDED')
 GROUP BY payment_date
 """)
+
+CUSTOMER_RFM_SQL = over_silver(f"""
+, per AS (SELECT customer_id, max(booking_date) AS last_paid, count(DISTINCT booking_id) AS frequency,
+                 sum({money('realized_revenue')}) AS m
+          FROM silver_bookings WHERE {PAID} AND booking_date IS NOT NULL GROUP BY customer_id),
+scored AS (SELECT customer_id, CAST(datediff('day', last_paid, (SELECT max(booking_date) FROM silver_bookings)) AS INTEGER) AS recency_days,
+                  frequency, round(m, 2)::DOUBLE AS monetary, m FROM per),
+s2 AS (SELECT *, CAST(CASE WHEN recency_days <= 30 THEN 3 WHEN recency_days <= 90 THEN 2 ELSE 1 END AS INTEGER) AS r_score,
+              CAST(CASE WHEN frequency >= 10 THEN 3 WHEN frequency >= 3 THEN 2 ELSE 1 END AS INTEGER) AS f_score,
+              CAST(CASE WHEN m >= 5000 THEN 3 WHEN m >= 1000 THEN 2 ELSE 1 END AS INTEGER) AS m_score FROM scored)
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CASE WHEN r_score = 3 AND f_score = 3 AND m_score = 3 THEN 'champion'
+            WHEN r_score = 1 AND f_score >= 2 THEN 'at_risk'
+            WHEN f_score = 1 AND r_score = 3 THEN 'new' ELSE 'regular' END AS segment
+FROM s2
+""")
+
+COHORT_RETENTION_SQL = over_silver(f"""
+, act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', booking_date) AS DATE) AS month
+          FROM silver_bookings WHERE {PAID} AND booking_date IS NOT NULL),
+coh AS (SELECT customer_id, min(month) AS cohort_month FROM act GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       any_value(s.cohort_size) AS cohort_size, count(*) AS active_customers,
+       round(CAST(count(*) AS DECIMAL(30,10)) * 100 / any_value(s.cohort_size), 2)::DOUBLE AS retention_pct
+FROM act a JOIN coh c USING (customer_id) JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, months_since
+""")
+
+BOOKING_GAPS_SQL = over_silver("""
+, b AS (SELECT DISTINCT booking_id, customer_id, booked_at FROM silver_bookings WHERE booked_at IS NOT NULL)
+SELECT customer_id, booking_id, booked_at,
+       CAST(row_number() OVER w AS INTEGER) AS booking_seq,
+       lag(booking_id) OVER w AS previous_booking_id,
+       CAST(trunc((epoch_us(booked_at) - epoch_us(lag(booked_at) OVER w)) / 60000000) AS BIGINT) AS minutes_since_previous
+FROM b WINDOW w AS (PARTITION BY customer_id ORDER BY booked_at, booking_id)
+""")
+
+PII_EXPORT_SQL = over_silver("""
+SELECT customer_id,
+       CASE WHEN instr(trim(email, ' \t\n\r'), '@') > 0 THEN substr(trim(email, ' \t\n\r'), 1, 1) || '***'
+            || substr(trim(email, ' \t\n\r'), instr(trim(email, ' \t\n\r'), '@')) END AS email_masked,
+       CASE WHEN length(regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g')) >= 4
+            THEN right(regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g'), 4) END AS phone_last4,
+       city, state, loyalty_tier, age_band, marketing_opt_in
+FROM silver_customers
+""")
+
+LEAD_TIME_SQL = over_silver("""
+, per AS (SELECT booking_id, any_value(booked_at) AS booked_at, any_value(show_start_ts) AS st,
+                 any_value(city_segment) AS city_segment, max(is_successful_booking) AS paid
+          FROM silver_bookings GROUP BY booking_id),
+b AS (SELECT *, (epoch_us(st) - epoch_us(booked_at)) / 3600000000.0 AS lead FROM per
+      WHERE booked_at IS NOT NULL AND st IS NOT NULL),
+g AS (SELECT city_segment, CASE WHEN lead < 0 THEN 'after_start' WHEN lead < 3 THEN '0_3h' WHEN lead < 24 THEN '3_24h'
+                                WHEN lead < 72 THEN '1_3d' WHEN lead < 168 THEN '3_7d' ELSE '7d_plus' END AS bucket,
+             count(*) AS bookings, count(*) FILTER (WHERE paid = 1) AS paid_bookings FROM b GROUP BY ALL)
+SELECT city_segment, bucket, bookings, paid_bookings,
+       round(CAST(bookings AS DECIMAL(30,10)) * 100 / sum(bookings) OVER (PARTITION BY city_segment), 2)::DOUBLE AS share_pct
+FROM g
+""")
+
+SHOW_FILL_SQL = over_silver(f"""
+, g AS (SELECT show_id, CAST(datediff('day', booking_date, show_date) AS INTEGER) AS days_before,
+               CAST(sum(tickets_count) AS BIGINT) AS tickets, any_value(show_capacity) AS cap
+        FROM silver_bookings WHERE {PAID} AND booking_date IS NOT NULL AND show_date IS NOT NULL GROUP BY ALL)
+SELECT show_id, days_before, tickets,
+       CAST(sum(tickets) OVER (PARTITION BY show_id ORDER BY days_before DESC) AS BIGINT) AS cumulative_tickets,
+       {pct('sum(tickets) OVER (PARTITION BY show_id ORDER BY days_before DESC)', 'cap')} AS fill_pct
+FROM g
+""")
+
+TOP_THEATERS_SQL = f"""WITH {SILVER_CHAIN},
+{SHOW_TOTALS_CTE.strip()},
+g AS (SELECT city, theater_id, max(theater_name) AS theater_name, CAST(sum(available_seats) AS BIGINT) AS total_capacity,
+             CAST(sum(booked_seats) AS BIGINT) AS booked_seats FROM shows_t GROUP BY city, theater_id)
+SELECT city, CAST(city_rank AS INTEGER) AS city_rank, theater_id, theater_name, total_capacity, booked_seats,
+       {pct('booked_seats', 'total_capacity')} AS occupancy_pct
+FROM (SELECT *, rank() OVER (PARTITION BY city ORDER BY CAST(booked_seats AS DOUBLE) / greatest(total_capacity, 1) * 100 DESC) AS city_rank FROM g)
+WHERE city_rank <= 3
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM booking_feed WHERE booking_id IS NOT NULL AND show_id IS NOT NULL),
+t AS (SELECT *, CASE WHEN regexp_matches(updated_at, {TS_RE}) THEN try_cast(updated_at AS TIMESTAMP) END AS ts FROM v),
+o AS (SELECT booking_id, booking_status, ts,
+             lag(booking_status) OVER w AS from_status, lag(ts) OVER w AS prev_ts, row_number() OVER w AS rn
+      FROM t WHERE ts IS NOT NULL
+      WINDOW w AS (PARTITION BY booking_id ORDER BY ts, landed_at, source_file, {", ".join(c + " NULLS FIRST" for c in FEEDS[4].columns)}))
+SELECT from_status, booking_status AS to_status, count(*) AS transitions, count(DISTINCT booking_id) AS bookings,
+       avg((epoch_us(ts) - epoch_us(prev_ts)) / 3600000000.0) AS avg_hours_between
+FROM o WHERE rn > 1 AND from_status IS DISTINCT FROM booking_status
+GROUP BY ALL
+"""
+
+SCD2_HISTORY_SQL = f"""
+WITH v AS (SELECT *, CASE WHEN regexp_matches(updated_at, {TS_RE}) THEN try_cast(updated_at AS TIMESTAMP) END AS ts
+           FROM customer_feed WHERE customer_id IS NOT NULL AND email IS NOT NULL),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, ts ORDER BY landed_at DESC, source_file DESC,
+        {", ".join(c + " DESC NULLS LAST" for c in FEEDS[2].columns)}) AS rn FROM v WHERE ts IS NOT NULL) WHERE rn = 1),
+c AS (SELECT customer_id, ts, lower(email) AS email, phone, city, loyalty_tier,
+             (lag(ts) OVER w IS NULL) OR (lower(email) IS DISTINCT FROM lag(lower(email)) OVER w)
+             OR (phone IS DISTINCT FROM lag(phone) OVER w) OR (city IS DISTINCT FROM lag(city) OVER w)
+             OR (loyalty_tier IS DISTINCT FROM lag(loyalty_tier) OVER w) AS opens
+      FROM k WINDOW w AS (PARTITION BY customer_id ORDER BY ts))
+SELECT customer_id, ts AS valid_from, lead(ts) OVER w AS valid_to, email, phone, city, loyalty_tier,
+       lead(ts) OVER w IS NULL AS is_current
+FROM c WHERE opens WINDOW w AS (PARTITION BY customer_id ORDER BY ts)
+"""
+
+ASOF_THEATER_SQL = over_silver(f"""
+, v AS (SELECT * FROM (SELECT *, CASE WHEN regexp_matches(updated_at, {TS_RE}) THEN try_cast(updated_at AS TIMESTAMP) END AS ts
+                       FROM b_theaters) WHERE ts IS NOT NULL),
+b AS (SELECT DISTINCT booking_id, theater_id, booked_at FROM silver_bookings),
+m AS (SELECT b.booking_id, v.theater_name, v.screens_count, v.city, v.ts,
+             row_number() OVER (PARTITION BY b.booking_id ORDER BY v.ts DESC, v.landed_at DESC, v.source_file DESC,
+               {", ".join("v." + c + " DESC NULLS LAST" for c in FEEDS[0].columns)}) AS rn
+      FROM b JOIN v ON b.theater_id = v.theater_id AND v.ts <= b.booked_at)
+SELECT b.booking_id, b.theater_id, b.booked_at, m.theater_name, m.screens_count, m.city, m.ts AS theater_updated_at
+FROM b LEFT JOIN m ON b.booking_id = m.booking_id AND m.rn = 1
+""")
