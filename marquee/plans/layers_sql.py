@@ -67,7 +67,7 @@ b_payments AS (SELECT * FROM payment_feed WHERE payment_id IS NOT NULL AND booki
 SILVER_THEATERS_CTE = f"""
 t_cur AS (
   SELECT theater_id, theater_name, city, state, screens_count, seat_capacity,
-           {dt('opened_on')} AS opened_on, is_active, {ts('updated_at')} AS updated_at
+           {dt('opened_on')} AS opened_on, is_active, {ts('updated_at')} AS updated_at, source_file
   FROM {current('b_theaters', 'theaters')}),
 silver_theaters AS (
   SELECT theater_id, theater_name, city, state, screens_count, seat_capacity,
@@ -85,7 +85,7 @@ SILVER_MOVIES_CTE = f"""
 m_cur AS (
   SELECT movie_id, title, genre, language, duration_mins, certification,
            {dt('release_date')} AS release_date, imdb_rating, movie_format, distributor,
-           {ts('updated_at')} AS updated_at
+           {ts('updated_at')} AS updated_at, source_file
   FROM {current('b_movies', 'movies')}),
 silver_movies AS (
   SELECT movie_id, title, genre, language, duration_mins, certification, release_date,
@@ -105,7 +105,7 @@ SILVER_CUSTOMERS_CTE = f"""
 c_cur AS (
   SELECT customer_id, full_name, lower(email) AS email, phone, city, state, loyalty_tier,
            marketing_opt_in, {ts('signup_ts')} AS signup_ts, birth_year,
-           {ts('updated_at')} AS updated_at
+           {ts('updated_at')} AS updated_at, source_file
   FROM {current('b_customers', 'customers')}),
 silver_customers AS (
   SELECT customer_id, full_name, email, phone, city, state, loyalty_tier, marketing_opt_in,
@@ -126,7 +126,7 @@ SILVER_PAYMENTS_CTE = f"""
 p_cur AS (
   SELECT payment_id, booking_id, {ts('payment_ts')} AS payment_ts, payment_method, gateway_name,
            payment_status, payment_reference, transaction_amount, refund_amount,
-           gateway_latency_ms, retry_count, {ts('updated_at')} AS updated_at
+           gateway_latency_ms, retry_count, {ts('updated_at')} AS updated_at, source_file
   FROM {current('b_payments', 'payments')}),
 silver_payments AS (
   SELECT payment_id, booking_id, payment_ts, CAST(payment_ts AS DATE) AS payment_date,
@@ -150,7 +150,7 @@ s_cur AS (
   SELECT show_id, theater_id, screen_id, movie_id, {dt('show_date')} AS show_date,
            {ts('show_start_ts')} AS show_start_ts, {ts('show_end_ts')} AS show_end_ts,
            show_format, show_language, base_price, available_seats, show_status,
-           {ts('updated_at')} AS updated_at
+           {ts('updated_at')} AS updated_at, source_file
   FROM {current('b_shows', 'shows')}),
 silver_shows AS (
   SELECT s.show_id, s.show_date, s.show_start_ts, s.show_end_ts, s.show_status, s.show_format,
@@ -177,7 +177,7 @@ SILVER_BOOKINGS_CTE = f"""
 bk_cur AS (
   SELECT booking_id, customer_id, show_id, theater_id, movie_id, {ts('booked_at')} AS booked_at,
            booking_status, booking_channel, coupon_code, tickets_count, gross_amount,
-           discount_amount, convenience_fee, net_amount, {ts('updated_at')} AS updated_at
+           discount_amount, convenience_fee, net_amount, {ts('updated_at')} AS updated_at, source_file
   FROM {current('b_bookings', 'bookings')}),
 silver_bookings AS (
   SELECT b.booking_id, b.customer_id, b.show_id, b.theater_id, b.movie_id, b.booked_at,
