@@ -433,3 +433,16 @@ m AS (SELECT b.booking_id, v.theater_name, v.screens_count, v.city, v.ts,
 SELECT b.booking_id, b.theater_id, b.booked_at, m.theater_name, m.screens_count, m.city, m.ts AS theater_updated_at
 FROM b LEFT JOIN m ON b.booking_id = m.booking_id AND m.rn = 1
 """)
+
+IDENTITY_CLUSTERS_SQL = f"""WITH RECURSIVE {SILVER_CHAIN},
+tok AS (SELECT customer_id, 'e:' || lower(trim(email, ' \t\n\r')) AS t FROM silver_customers
+        WHERE instr(lower(trim(email, ' \t\n\r')), '@') > 0
+        UNION ALL
+        SELECT customer_id, 'p:' || right(d, 10) FROM
+          (SELECT customer_id, regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g') AS d FROM silver_customers)
+        WHERE length(d) >= 10),
+edges AS (SELECT DISTINCT a.customer_id AS s, b.customer_id AS d FROM tok a JOIN tok b ON a.t = b.t),
+reach(s, d) AS (SELECT customer_id, customer_id FROM silver_customers
+                UNION SELECT r.s, e.d FROM reach r JOIN edges e ON r.d = e.s)
+SELECT s AS customer_id, min(d) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY s
+"""
