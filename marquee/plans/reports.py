@@ -312,16 +312,17 @@ def booking_after_show_start(spark: SparkSession, feeds_dir: str) -> DataFrame:
     )
 
 
-BUCKET_MICROS = 86_400_000_000  # one day
+BUCKET_MICROS = 3_600_000_000  # one hour
 
 
 def show_schedule_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Pairs of current, not cancelled shows on one screen whose times overlap.
 
-    A range join: each show is listed under every day its interval touches,
-    shows are joined on (theater, screen, day), and a pair is kept only in the
-    day where its overlap begins, so each pair appears once.  Work per screen
-    and day is bounded by the shows of that day, never by a screen's history.
+    A range join: each show is listed under every hour its interval touches,
+    shows are joined on (theater, screen, hour), and a pair is kept only in
+    the hour where its overlap begins, so each pair appears once.  Candidate
+    pairs are shows sharing an hour of one screen, so the work stays close to
+    the number of real overlaps however many shows a screen has over time.
     """
     s = conformed(spark, feeds_dir).shows.filter(
         F.col("show_status").isNull() | (F.col("show_status") != "CANCELLED")
