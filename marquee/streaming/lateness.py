@@ -71,8 +71,15 @@ def lateness_writer(
     event_col: str,
     allowance_us: int,
     outputs: dict[str, Callable[[DataFrame, int], DataFrame]],
+    partition_by: dict[str, str] | None = None,
 ):
-    """A ``foreachBatch`` function: drop late rows, then write each named output for the batch."""
+    """A ``foreachBatch`` function: drop late rows, then write each named output for the batch.
+
+    ``partition_by`` names, per output, a column to partition that output's
+    batch folder by (an event date), so later batches can prune to the dates
+    inside their lateness allowance.
+    """
+    partition_by = partition_by or {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folders = [f"{state_root}/{name}/batch_id={batch_id}" for name in outputs]
@@ -82,7 +89,10 @@ def lateness_writer(
         try:
             on_time = keep_on_time(spark, rows, event_col, allowance_us, f"{state_root}/maxima", batch_id).persist()
             for (name, build), folder in zip(outputs.items(), folders):
-                build(on_time, batch_id).write.mode("overwrite").parquet(folder)
+                w = build(on_time, batch_id).write.mode("overwrite")
+                if name in partition_by:
+                    w = w.partitionBy(partition_by[name])
+                w.parquet(folder)
             on_time.unpersist()
         finally:
             rows.unpersist()
@@ -91,10 +101,17 @@ def lateness_writer(
 
 
 def read_output(
-    spark: SparkSession, state_root: str, name: str, schema: StructType, before_batch: int | None = None
+    spark: SparkSession,
+    state_root: str,
+    name: str,
+    schema: StructType,
+    before_batch: int | None = None,
+    partition_field: StructField | None = None,
 ) -> DataFrame:
     """All committed batches of one output (only those before ``before_batch`` when given)."""
     path = f"{state_root}/{name}"
+    if partition_field is not None:
+        schema = StructType(schema.fields + [partition_field])
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     full = StructType(schema.fields + [StructField("batch_id", LongType())])

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from marquee.functions.money import MONEY, pct_plain, to_money
 from marquee.functions.parsing import parse_timestamp, whole_minutes_between
@@ -28,6 +28,7 @@ from marquee.streaming.lateness import lateness_writer, read_output
 
 HOUR_US = 3_600_000_000
 FILES_PER_BATCH = 128
+EVENT_DAY = StructField("event_day", DateType())
 
 
 def _landed(spark: SparkSession, feeds_dir: str, name: str, entities: list[str]) -> Lakehouse:
@@ -161,14 +162,18 @@ def stream_dedup_bookings(spark: SparkSession, feeds_dir: str) -> DataFrame:
         )
         first = on_time.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*cols)
         low = on_time.agg(F.min("_ev")).first()[0]
-        seen = read_output(spark, state, "versions", VERSION_SCHEMA, before_batch=batch_id)
+        seen = read_output(spark, state, "versions", VERSION_SCHEMA, before_batch=batch_id, partition_field=EVENT_DAY)
         if low is not None:
-            seen = seen.filter(F.col("_ev") >= F.lit(low))
-        return first.join(seen.select("booking_id", "updated_at"), ["booking_id", "updated_at"], "left_anti")
+            # A repeat of a version has the version's event time, so only days
+            # from the batch's earliest accepted event on can hold it.
+            seen = seen.filter((F.col("event_day") >= F.to_date(F.lit(low))) & (F.col("_ev") >= F.lit(low)))
+        new = first.join(seen.select("booking_id", "updated_at"), ["booking_id", "updated_at"], "left_anti")
+        return new.withColumn("event_day", F.to_date("_ev"))
 
     _run(_events(spark, lake, "bookings", "updated_at"), lake, "dedup",
-         lateness_writer(spark, state, "_ev", 7 * 24 * HOUR_US, {"versions": versions}))
-    return read_output(spark, state, "versions", VERSION_SCHEMA).drop("_ev")
+         lateness_writer(spark, state, "_ev", 7 * 24 * HOUR_US, {"versions": versions}, {"versions": "event_day"}))
+    out = read_output(spark, state, "versions", VERSION_SCHEMA, partition_field=EVENT_DAY)
+    return out.drop("_ev", "event_day")
 
 
 SESSION_EVENTS = StructType([StructField("customer_id", StringType()), StructField("_ev", TimestampType())])
@@ -222,21 +227,23 @@ def stream_booking_payment_join(spark: SparkSession, feeds_dir: str) -> DataFram
     bstate, pstate = f"{lake.store_root}/join-bookings", f"{lake.store_root}/join-payments"
 
     def booking_events(on_time: DataFrame, _batch_id: int) -> DataFrame:
-        return on_time.select("booking_id", F.col("_ev").alias("booked_at"))
+        return on_time.select("booking_id", F.col("_ev").alias("booked_at"), F.to_date("_ev").alias("event_day"))
 
     _run(_events(spark, lake, "bookings", "booked_at"), lake, "join-bookings",
-         lateness_writer(spark, bstate, "_ev", 24 * HOUR_US, {"events": booking_events}))
+         lateness_writer(spark, bstate, "_ev", 24 * HOUR_US, {"events": booking_events}, {"events": "event_day"}))
 
     def matches(on_time: DataFrame, _batch_id: int) -> DataFrame:
         span = on_time.agg(F.min("_ev").alias("lo"), F.max("_ev").alias("hi")).first()
-        stored = read_output(spark, bstate, "events", BOOKING_EVENTS)  # the booking stream has finished
+        stored = read_output(spark, bstate, "events", BOOKING_EVENTS, partition_field=EVENT_DAY)
         if span["lo"] is not None:
+            lo = F.lit(span["lo"]) - F.expr("INTERVAL 60 MINUTES")
             stored = stored.filter(
-                (F.col("booked_at") >= F.lit(span["lo"]) - F.expr("INTERVAL 60 MINUTES"))
+                F.col("event_day").between(F.to_date(lo), F.to_date(F.lit(span["hi"])))
+                & (F.col("booked_at") >= lo)
                 & (F.col("booked_at") <= F.lit(span["hi"]))
             )
         p = on_time.select("booking_id", "payment_id", F.col("_ev").alias("payment_ts"))
-        j = p.join(stored, "booking_id").filter(
+        j = p.join(stored.drop("event_day"), "booking_id").filter(
             (F.col("payment_ts") >= F.col("booked_at"))
             & (F.col("payment_ts") <= F.col("booked_at") + F.expr("INTERVAL 60 MINUTES"))
         )
