@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the six feed tables registered as
 views under their own names (``theater_feed`` ... ``payment_feed``).  The
-CTE chain mirrors the contract of each layer: strict parsing, bronze rules,
+CTE chain states the definition of each layer: strict parsing, bronze rules,
 current version per key, joins, derivations and drop rules.  Halves round away
 from zero on exact decimals; a double that must be rounded goes through its
 shortest text form first so it rounds like an exact decimal.
