@@ -169,10 +169,14 @@ def refresh_incremental_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def refresh_full_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Rebuild everything from the landing files present now, discarding ingest progress."""
+    """Rebuild everything from the landing files present now, discarding ingest progress.
+
+    Bronze starts from a state folder no run has used (new checkpoints and new
+    bronze tables together), so every landing file present is read exactly
+    once; silver and gold are then republished under the same table names.
+    """
     lake = new_lakehouse(spark, "full-refresh")
     land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging")
-    refresh(lake)
     fresh = Lakehouse(spark, lake.landing_root, new_run_dir(spark, "full-refresh-state"), lake.tables_root)
     counts, _, _ = refresh(fresh)
     return counts
