@@ -59,7 +59,7 @@ class Words:
     hashes: np.ndarray
     bounds: np.ndarray  # text i has words bounds[i] up to bounds[i + 1]
 
-    def last_start(self, width: int) -> np.ndarray:
+    def starts(self, width: int) -> np.ndarray:
         """For each word, whether a sequence of ``width`` words starts there in its own text."""
         ok = np.zeros(len(self.start), dtype=bool)
         if len(ok) >= width:
