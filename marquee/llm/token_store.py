@@ -24,7 +24,7 @@ from marquee.llm.tokens import encoder, tokenizer_path
 from marquee.session import new_run_dir
 
 DICTIONARY_BYTES = 1 << 16
-#: The dictionary is trained on this many documents at most, and this many ids of each.
+#: The dictionary is trained on about this many documents, and this many ids of each at most.
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 1000, 4096
 SHARD_DOCUMENTS = 8192
 BLOCK_DOCUMENTS = 1024
@@ -35,10 +35,11 @@ BLOCK_SCHEMA = (
 )
 
 
-def train_dictionary(documents: DataFrame, tokenizer: str) -> bytes:
-    """A zstandard dictionary from the ids of a bounded sample; empty if the sample is too small to train on."""
-    sample = documents.select(F.col("text").cast("string").alias("text")).where("length(text) > 0")
-    texts = [r[0] for r in sample.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).select(F.left("text", F.lit(8 * SAMPLE_IDS))).collect()]
+def train_dictionary(documents: DataFrame, n: int, tokenizer: str) -> bytes:
+    """A zstandard dictionary from a sample of the ``n`` documents; empty if that is too small to train on."""
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(n, 1))) < SAMPLE_DOCUMENTS
+    sample = documents.where(chosen).select(F.left(F.col("text").cast("string"), F.lit(4 * SAMPLE_IDS)))
+    texts = [r[0] for r in sample.collect() if r[0]]
     words, samples = encoder(tokenizer), []
     for _, _, ids, offsets in words.encode(pa.array(texts, pa.string())):
         samples += [_pack(ids[a : min(b, a + SAMPLE_IDS)], id_bytes(tokenizer)) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
@@ -66,8 +67,8 @@ def write_store(documents: DataFrame, tokenizer: str, folder: str, end_id: int =
     A null text counts as empty.  Documents with the same doc_id are stored one after
     the other, those without one first.
     """
-    dictionary = train_dictionary(documents, tokenizer)
     n = documents.count()
+    dictionary = train_dictionary(documents, n, tokenizer)
     steps = max(1, n // SHARD_DOCUMENTS)
     numbered = documents.where("doc_id is not null").select(F.col("doc_id").cast("double").alias("doc_id"))
     cuts = np.unique(numbered.approxQuantile("doc_id", [k / steps for k in range(1, steps)], 0.1 / steps)) if steps > 1 else []
