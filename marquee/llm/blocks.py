@@ -57,3 +57,16 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
         column = column.combine_chunks()
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1)
+
+
+def hubs(linked: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The smallest node that each row reaches through links of this group."""
+    row, other = np.nonzero(linked)
+    begins = np.flatnonzero(np.diff(row, prepend=-1))
+    found = node.copy()
+    while len(row):
+        near = np.minimum.reduceat(found[other], begins)
+        if (near >= found[row[begins]]).all():
+            break
+        found[row[begins]] = np.minimum(found[row[begins]], near)
+    return found

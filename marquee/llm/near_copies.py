@@ -9,7 +9,7 @@ to hit all coordinates, so a signature costs a few darts per coordinate.
 
 Texts that agree on a band of coordinates are candidates.  Candidates are compared
 exactly: first with a few hubs of their band, then, where a band still holds texts
-that aren't connected, with every text that the signatures put close enough.
+that aren't connected, all with each other, block by block.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.blocks import matrix, paired_blocks, sorted_groups
+from marquee.llm.blocks import hubs, paired_blocks, sorted_groups
 from marquee.llm.wordhash import mix, sequence_hashes, slices, words_of
 from marquee.operators.graph import link_components
 from marquee.session import new_run_dir
@@ -33,7 +33,7 @@ BANDS, BAND_ROWS = 24, 5
 COORDINATES = BANDS * BAND_ROWS
 #: Each band takes its hub by one of these orders, so that texts meet several hubs.
 ORDERS = 4
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 500
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -108,9 +108,8 @@ def _signature_rows(width: int):
                     [
                         batch.column(0).take(pa.array(some + i)),
                         _lists(mix(bands).view(np.int64)),
-                        _lists((darts >> _U(40)).astype(np.int32)),
                     ],
-                    names=["node", "bands", "signature"],
+                    names=["node", "bands"],
                 )
 
     return rows
@@ -142,22 +141,40 @@ def _similar_rows(width: int, similarity: float):
     return rows
 
 
-def _close_rows(least: float):
+def _linked_rows(width: int, similarity: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, 3):
-            low, high = (group.column(k)[0].as_py() for k in (1, 2))
-            node, known, block = (group.column(c).to_numpy() for c in ("node", "known", "block"))
-            signature = matrix(group.column("signature")).astype(np.int32)
-            for k in np.flatnonzero(block == low):
-                others = np.flatnonzero((block == high) & (known != known[k]) & ((low != high) | (node > node[k])))
-                close = others[(signature[others] == signature[k]).mean(axis=1) >= least]
-                if len(close):
-                    ends = np.sort(np.stack([np.full(len(close), node[k]), node[close]]), axis=0)
-                    yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], names=["a", "b"])
+            node = group.column("node").to_numpy()
+            shared, size = _overlaps(group.column("text").combine_chunks(), width)
+            linked = shared >= similarity * (size[:, None] + size - shared) - 1e-6
+            np.fill_diagonal(linked, False)
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(hubs(linked, node))], names=["a", "b"])
 
     return rows
 
 
+def _overlaps(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many weighted shingles each pair of texts shares, and how many each has."""
+    owner, element = [], []
+    for i, _, data, offsets in slices(texts):
+        text, found = weighted_shingles(data, offsets, width)
+        owner.append(text + i)
+        element.append(found)
+    owner, element = np.concatenate(owner), np.concatenate(element)
+    _, column, times = np.unique(element, return_inverse=True, return_counts=True)
+    common = times[column] > 1
+    rows, columns = owner[common], np.unique(column[common], return_inverse=True)[1]
+    shared = np.zeros((len(texts), len(texts)), dtype=np.float32)
+    order = np.argsort(columns)
+    rows, columns = rows[order], columns[order]
+    for low in range(0, columns[-1] + 1 if len(columns) else 0, 4096):
+        some = slice(*np.searchsorted(columns, [low, low + 4096]))
+        has = np.zeros((len(texts), 4096), dtype=np.float32)
+        has[rows[some], columns[some] - low] = 1
+        shared += has @ has.T
+    return shared, np.bincount(owner, minlength=len(texts))
+
+
 def text_node(text: Column) -> Column:
     """What stands for all documents with exactly this text."""
     return F.xxhash64(text.cast("string"))
@@ -173,15 +190,15 @@ def near_copies(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: fl
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-copies")
     texts = documents.select(text_node(F.col("text")).alias("node"), F.col("text").cast("string").alias("text"), F.col("doc_id").cast("long"))
-    signed = texts.select("node", "text").mapInArrow(_signature_rows(width), "node long, bands array<long>, signature array<int>")
+    signed = texts.select("node", "text").mapInArrow(_signature_rows(width), "node long, bands array<long>")
     signed.write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 
     members = signed.select("node", F.posexplode("bands").alias("at", "band"))
     order = F.xxhash64("node", F.col("at") % ORDERS)
-    hubs = members.groupBy("band").agg(F.min_by("node", order).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high"))
-    hubs = hubs.where("low <> high").select("band", "hub")
-    members.join(hubs, "band").select("node", "band", "hub").distinct().write.parquet(f"{folder}/members")
+    firsts = members.groupBy("band").agg(F.min_by("node", order).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high"))
+    firsts = firsts.where("low <> high").select("band", "hub")
+    members.join(firsts, "band").select("node", "band", "hub").distinct().write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
     # One document stands for all with the same text; its id spreads them over tasks.
@@ -201,15 +218,12 @@ def near_copies(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: fl
     classes = link_components(links).checkpoint(eager=True)
 
     known = members.select("node", "band").join(classes, "node", "left").withColumn("known", F.coalesce("component", "node"))
-    mixed = known.groupBy("band").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low <> high").select("band")
-    open_bands = known.join(mixed, "band").join(signed.select("node", "signature").dropDuplicates(["node"]), "node")
-    dealt = paired_blocks(open_bands.select("band", "node", "known", "signature"), ["band"], "node", BLOCK_ROWS)
+    mixed = known.groupBy("band").agg(F.min("known").alias("first"), F.max("known").alias("last")).where("first <> last")
+    unsettled = known.join(mixed, "band").select("band", "node").join(chosen, "node")
     keys = ["band", "low", "high"]
-    ordered = dealt.select(*keys, "block", "node", "known", "signature").repartition(*keys).sortWithinPartitions(*keys)
-    least = similarity - 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
-    close = ordered.mapInArrow(_close_rows(least), "a long, b long").distinct()
-    tested = members.select(*ends)
-    more = alike(close.join(tested, ["a", "b"], "left_anti"))
+    dealt = paired_blocks(unsettled, ["band"], "node", BLOCK_ROWS).select(*keys, "node", "text")
+    ordered = dealt.repartition(*keys).sortWithinPartitions(*keys)
+    more = ordered.mapInArrow(_linked_rows(width, similarity), "a long, b long").where("a <> b")
     return link_components(links.union(more)).select("node", F.col("component").alias("class"))
 
 

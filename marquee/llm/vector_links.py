@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.blocks import matrix, paired_blocks, sorted_groups
+from marquee.llm.blocks import hubs, matrix, paired_blocks, sorted_groups
 from marquee.operators.graph import link_components
 
 COSINE = 0.98
@@ -93,7 +93,7 @@ def _link_rows(cosine: float):
             linked = linked[np.ix_(some, some)] & ~_met_before(group.column("filters").combine_chunks(), some, this)
             node, times = node[some], times[some]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(node), pa.array(linked @ times), pa.array(_hubs(linked, node))], names=["node", "links", "hub"]
+                [pa.array(node), pa.array(linked @ times), pa.array(hubs(linked, node))], names=["node", "links", "hub"]
             )
 
     return rows
@@ -111,19 +111,6 @@ def _met_before(filters: pa.ListArray, rows: np.ndarray, this: int) -> np.ndarra
     return shares @ shares.T > 0
 
 
-def _hubs(linked: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The smallest node that each row reaches through links of this group."""
-    row, other = np.nonzero(linked)
-    begins = np.flatnonzero(np.diff(row, prepend=-1))
-    hubs = node.copy()
-    while len(row):
-        near = np.minimum.reduceat(hubs[other], begins)
-        if (near >= hubs[row[begins]]).all():
-            break
-        hubs[row[begins]] = np.minimum(hubs[row[begins]], near)
-    return hubs
-
-
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, slack: float = SLACK) -> DataFrame:
     """Find all vectors of one label whose cosine, in double precision, is at least ``cosine``.
 
