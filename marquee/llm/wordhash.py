@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
+SLICE_TEXTS = 1024
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -49,6 +50,18 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+class ByteHashes:
+    """Hashes of any spans of some bytes, from prefix sums."""
+
+    def __init__(self, data: np.ndarray):
+        up, self._down = _power_tables(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, dtype=_U)
+        np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=self._sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._down[start] + (end - start).astype(_U))
+
+
 @dataclass
 class Words:
     """The words of consecutive texts: byte spans, hashes, and each text's range of words."""
@@ -87,7 +100,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int,
     data, ends = text_buffers(texts)
     i, n = 0, len(texts)
     while i < n:
-        j = max(i + 1, int(np.searchsorted(ends, ends[i] + size, side="right")) - 1)
+        j = min(i + SLICE_TEXTS, max(i + 1, int(np.searchsorted(ends, ends[i] + size, side="right")) - 1))
         yield i, j, data[ends[i] : ends[j]], ends[i : j + 1] - ends[i]
         i = j
 
@@ -120,10 +133,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray, marks_apart: bool = False, w
     else:
         start = np.flatnonzero(begins)
         end = np.flatnonzero(inside[:-1] & (begins[1:] | ~inside[1:])) + 1
-    up, down = _power_tables(n + 1)
-    sums = np.zeros(n + 1, dtype=_U)
-    np.cumsum(_BYTE_CODES[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(_U))
+    hashes = ByteHashes(data).of(start, end)
     return Words(data, start, end, hashes, np.searchsorted(start, offsets))
 
 
