@@ -227,6 +227,10 @@ def near_copies(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: fl
     return link_components(links.union(more)).select("node", F.col("component").alias("class"))
 
 
+def _node_with_words(documents: DataFrame) -> Column:
+    return F.when(documents["text"].rlike(r"[^\x20\x09-\x0D]"), text_node(documents["text"]))
+
+
 def grouped_documents(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Per document: doc_id, component_id (smallest doc_id among its copies and near copies) and kept.
 
@@ -235,13 +239,29 @@ def grouped_documents(documents: DataFrame, width: int = SHINGLE_WORDS, similari
     a document that has one.
     """
     classes = near_copies(documents, width, similarity)
-    rows = documents.select(F.col("doc_id").cast("long"), F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), text_node(F.col("text"))).alias("node"))
+    rows = documents.select(F.col("doc_id").cast("long"), _node_with_words(documents).alias("node"))
     placed = rows.join(classes, "node", "left").select("doc_id", F.coalesce("class", "node").alias("class"))
     smallest = placed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     found = placed.join(smallest, "class", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def without_near_copies(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """Keep one document of each group of copies and near copies, with all its columns.
+
+    That is the one with the smallest doc_id; one without an id stays only where the
+    group has no other.  Of rows with the same id and text one stays.  Documents
+    without words all stay.
+    """
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    rows = documents.select(F.struct("*").alias("document"), _node_with_words(documents).alias("node"), order.alias("place"))
+    classes = near_copies(documents, width, similarity)
+    placed = rows.where("node is not null").select("node", "place").join(classes, "node", "left")
+    chosen = placed.groupBy(F.coalesce("class", "node").alias("class")).agg(F.min(F.struct("place", "node")).alias("first"))
+    kept = rows.join(chosen.select("first.node", "first.place"), ["node", "place"], "left_semi").dropDuplicates(["node", "place"])
+    return kept.select("document.*").union(rows.where("node is null").select("document.*"))
+
+
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of copies and near copies among all documents."""
     return grouped_documents(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))

@@ -2,9 +2,9 @@
 
 Five small transducers read a clause word by word: insults, threats, whom the clause
 aims at, negation, and reported speech.  Composed, they turn the clause into the
-weight of its insults and threats, changed by what surrounds them.  A text scores by
-its strongest clause.  The insults are learned: word beginnings that set labelled
-toxic texts apart from others, chosen one by one until they cover what they can.
+weights of its insults and threats, changed by what surrounds them.  A text scores by
+its matched clauses together, held against its length.  The insults are learned: word
+beginnings that set labelled toxic texts apart from others.
 """
 
 from __future__ import annotations
@@ -37,7 +37,11 @@ FACTORS = {"aimed": 1.2, "negated": 0.5, "reported": 0.6}
 NEGATION_REACH = 3
 
 LONGEST_BEGINNING = 10
-LEAST_TEXTS, LEAST_SHARE = 5, 0.9
+#: A beginning must be in so many toxic texts, in such a share of them, and be so much
+#: more frequent there (as a logarithm) to count as an insult.
+LEAST_TEXTS, LEAST_SHARE, LEAST_WEIGHT = 5, 0.02, 1.5
+#: Beyond this, more matched clauses change nothing.
+MOST_STRENGTH = 15.0
 LEAST_CLAUSES = 20
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -53,8 +57,8 @@ class Grammar:
 
     insults: dict[str, float]
     factors: dict[str, float] = field(default_factory=lambda: dict(FACTORS))
-    slope: float = 1.0
-    offset: float = -1.0
+    #: For the strength of a text, the logarithm of its length, and 1.
+    line: tuple[float, float, float] = (1.0, 0.0, -3.0)
 
     def weight(self, word: str) -> float:
         """What a word adds as an insult or threat."""
@@ -62,10 +66,9 @@ class Grammar:
         found = [self.insults.get(whole[:n], 0.0) for n in range(1, min(len(whole), LONGEST_BEGINNING) + 1)]
         return max(*found, self.insults.get(whole, 0.0), THREAT_WEIGHT if word in THREATS else 0.0)
 
-    def read(self, clause: str) -> tuple[float, frozenset[str]]:
-        """Run the composed transducers over a clause: its weight and what surrounds its strongest word."""
-        negated, aimed, reported = 0, False, False
-        best, around = 0.0, frozenset()
+    def read(self, clause: str) -> list[tuple[float, frozenset[str]]]:
+        """Run the composed transducers over a clause: each insult's or threat's weight and what surrounds it."""
+        negated, aimed, reported, found = 0, False, False, []
         for word in _WORD.findall(clause.lower()):
             if word in NEGATIONS:
                 negated = NEGATION_REACH + 1
@@ -73,19 +76,22 @@ class Grammar:
                 reported = True
             elif word in TARGETS:
                 aimed = True
-            elif (weight := self.weight(word)) > best:
-                best, around = weight, frozenset(n for n, on in (("negated", negated), ("reported", reported)) if on)
+            elif weight := self.weight(word):
+                found.append((weight, frozenset(name for name, on in (("negated", negated), ("reported", reported)) if on)))
             negated = max(0, negated - 1)
-        return best, around | {"aimed"} if aimed and best else around
+        return [(weight, around | {"aimed"}) for weight, around in found] if aimed else found
 
-    def clause_score(self, clause: str) -> float:
-        weight, around = self.read(clause)
-        for name in around:
-            weight *= self.factors[name]
-        return weight
+    def strength(self, found: list[tuple[float, frozenset[str]]]) -> float:
+        """The weight of what clauses matched, each part changed by what surrounds it."""
+        return sum(weight * float(np.prod([self.factors[name] for name in around])) for weight, around in found)
 
-    def probability(self, strength: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * strength + self.offset)))
+    def probability(self, strength: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """How likely texts of these strengths and sizes in bytes are toxic."""
+        return 1 / (1 + np.exp(-np.clip(_features(strength, size) @ np.array(self.line), -30, 30)))
+
+
+def _features(strength: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return np.stack([np.minimum(strength, MOST_STRENGTH), np.log1p(size) / 10, np.ones(len(size))], axis=1)
 
 
 def _clauses(text: str) -> list[str]:
@@ -100,17 +106,16 @@ def learn_insults(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     inside, outside = Counter(), Counter()
     for found, label in zip(beginnings, toxic, strict=True):
         (inside if label else outside).update(found)
-    pure = {b for b, n in inside.items() if n >= LEAST_TEXTS and n >= LEAST_SHARE * (n + outside[b])}
-    open_texts = [found & pure for found, label in zip(beginnings, toxic, strict=True) if label]
-    chosen: dict[str, float] = {}
     n_toxic, n_other = int(toxic.sum()), int((1 - toxic).sum())
-    while True:
-        gain = Counter(b for found in open_texts for b in found)
-        best = max(gain, key=lambda b: (gain[b], len(b), b), default=None)
-        if best is None or gain[best] < LEAST_TEXTS:
-            return chosen
-        chosen[best] = float(np.log((inside[best] + 0.5) / (n_toxic + 1)) - np.log((outside[best] + 0.5) / (n_other + 1)))
-        open_texts = [found for found in open_texts if best not in found]
+    least = max(LEAST_TEXTS, LEAST_SHARE * n_toxic)
+    weights = {
+        b: float(np.log((n + 0.5) / (n_toxic + 1)) - np.log((outside[b] + 0.5) / (n_other + 1))) for b, n in inside.items() if n >= least
+    }
+    chosen: dict[str, float] = {}
+    for b in sorted(weights, key=lambda b: (inside[b] * weights[b], len(b), b), reverse=True):
+        if weights[b] >= LEAST_WEIGHT and not any(b.startswith(c) or c.startswith(b) for c in chosen):
+            chosen[b] = weights[b]
+    return chosen
 
 
 def fit_grammar(sample: list[tuple[str, int]]) -> Grammar:
@@ -118,8 +123,8 @@ def fit_grammar(sample: list[tuple[str, int]]) -> Grammar:
     texts, toxic = [t for t, _ in sample], np.array([int(y) for _, y in sample], dtype=np.int64)
     grammar = Grammar(learn_insults(texts, toxic))
     seen = {name: [0, 0] for name in FACTORS}
-    plain, strengths = [0, 0], np.zeros(len(texts))
-    read = [[r for r in map(grammar.read, _clauses(t)) if r[0]] for t in texts]
+    plain = [0, 0]
+    read = [[hit for clause in _clauses(text) for hit in grammar.read(clause)] for text in texts]
     for found, label in zip(read, toxic, strict=True):
         for _, around in found:
             for tally in [seen[name] for name in around] or [plain]:
@@ -129,22 +134,22 @@ def fit_grammar(sample: list[tuple[str, int]]) -> Grammar:
     for name, (bad, n) in seen.items():
         if n >= LEAST_CLAUSES and plain[1]:
             grammar.factors[name] = float(np.clip((bad + 0.5) / (n + 1) / share, 0.1, 1.5))
-    for k, found in enumerate(read):
-        strengths[k] = max((w * np.prod([grammar.factors[a] for a in around]) for w, around in found), default=0.0)
-    grammar.slope, grammar.offset = _fit_line(strengths, toxic)
+    if len(texts):
+        strengths = np.array([grammar.strength(found) for found in read])
+        grammar.line = _fit_line(_features(strengths, np.array([len(t.encode()) for t in texts])), toxic, grammar.line)
     return grammar
 
 
-def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one number, held back a little so that perfect separation stays finite."""
-    rows, line = np.stack([x, np.ones(len(x))], axis=1), np.array([1.0, -1.0])
-    hold = np.diag([0.1, 0.01])
+def _fit_line(rows: np.ndarray, y: np.ndarray, start: tuple[float, ...]) -> tuple[float, ...]:
+    """Logistic regression, held back a little towards ``start`` so that perfect separation stays finite."""
+    start = np.array(start)
+    line, hold = start, np.diag([0.1, 0.1, 0.01])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ line, -30, 30)))
-        slope = rows.T @ (p - y) + hold @ (line - [1.0, -1.0])
-        line = line - np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + hold, slope)
-        line = np.clip(line, -20, 20)
-    return float(max(line[0], 0.0)), float(line[1])
+        slope = rows.T @ (p - y) + hold @ (line - start)
+        step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + hold, slope)
+        line = line - step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
+    return tuple(line.tolist())
 
 
 class _Finder:
@@ -203,8 +208,8 @@ def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
             for i, j, data, offsets in slices(batch.column(1)):
                 strength = np.zeros(j - i)
                 for text, clause in finder.clauses(data, offsets):
-                    strength[text] = max(strength[text], grammar.clause_score(clause))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[i:j], pa.array(grammar.probability(strength))], names=["document", "score"])
+                    strength[text] += grammar.strength(grammar.read(clause))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[i:j], pa.array(grammar.probability(strength, np.diff(offsets)))], names=["document", "score"])
 
     whole = documents.select(F.struct("*").alias("document"), F.col("text").cast("string").alias("text"))
     return whole.mapInArrow(rows, f"document {whole.schema['document'].dataType.simpleString()}, score double")
