@@ -38,9 +38,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that occur more than once; other texts stay as they are."""
-    found = remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    columns = {"text": text, "n_chars": F.length(text).cast("long")}
+    found = remove_repeated_passages(docs, as_is=True)
+    columns = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return found.select(*[columns.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 

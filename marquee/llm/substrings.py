@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +125,7 @@ def _boundary_rows(width: int):
     return rows
 
 
-def _kept_rows(width: int):
+def _kept_rows(width: int, as_is: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             document, texts, copied, found = (
@@ -142,12 +143,16 @@ def _kept_rows(width: int):
                 np.subtract.at(depth, repeated + width, 1)
                 removed = np.cumsum(depth)[: len(words.start)] > 0
                 before = np.concatenate([[0], np.cumsum(removed)])
+                n_removed = np.diff(before[words.bounds])
+                kept = kept_text(words, offsets, ~removed)
+                if as_is:
+                    kept = pc.if_else(pa.array(n_removed == 0), texts[i:j].cast(pa.string()), kept)
                 yield pa.RecordBatch.from_arrays(
                     [
                         document[i:j],
-                        kept_text(words, offsets, ~removed),
+                        kept,
                         pa.array(np.diff(words.bounds), pa.int64()),
-                        pa.array(np.diff(before[words.bounds]), pa.int64()),
+                        pa.array(n_removed, pa.int64()),
                     ],
                     names=["document", "kept", "n_words", "n_removed"],
                 )
@@ -174,12 +179,13 @@ def kept_text(words: Words, offsets: np.ndarray, keep: np.ndarray) -> pa.Array:
     return pa.array([raw[a:b].rstrip(b" ") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()).cast(pa.string())
 
 
-def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS, as_is: bool = False) -> DataFrame:
     """Remove each word covered by a window of ``width`` words that also starts anywhere else.
 
     Returns one row per document: ``document`` (its columns but the text), ``kept``
-    (the other words joined by one space), ``n_words`` and ``n_removed``.  A null or
-    empty text has no words.  A document that occurs twice, under one id or two,
+    (the other words joined by one space), ``n_words`` and ``n_removed``.  With
+    ``as_is``, a text that loses nothing keeps its own white space.  A null or empty
+    text has no words.  A document that occurs twice, under one id or two,
     loses all its windows.  Documents shorter than a window stay whole.
     """
     spark = documents.sparkSession
@@ -219,7 +225,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) ->
     marked = keyed.join(marks.select("key", "copied"), "key", "left").join(found, "key", "left")
     kind = marked.schema["document"].dataType.simpleString()
     return marked.select("document", "text", "copied", "found").mapInArrow(
-        _kept_rows(width), f"document {kind}, kept string, n_words long, n_removed long"
+        _kept_rows(width, as_is), f"document {kind}, kept string, n_words long, n_removed long"
     )
 
 

@@ -37,9 +37,9 @@ FACTORS = {"aimed": 1.2, "negated": 0.5, "reported": 0.6}
 NEGATION_REACH = 3
 
 LONGEST_BEGINNING = 10
-#: A beginning must be in so many toxic texts, in such a share of them, and be so much
-#: more frequent there (as a logarithm) to count as an insult.
-LEAST_TEXTS, LEAST_SHARE, LEAST_WEIGHT = 5, 0.02, 1.5
+#: An insult's beginning must be in such a share of toxic texts, be so much more frequent
+#: there (as a logarithm), and be so unlikely to be by chance (as one, too).
+LEAST_SHARE, LEAST_WEIGHT, LEAST_EVIDENCE = 0.02, 1.5, 12.0
 #: Beyond this, more matched clauses change nothing.
 MOST_STRENGTH = 15.0
 LEAST_CLAUSES = 20
@@ -107,14 +107,19 @@ def learn_insults(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     for found, label in zip(beginnings, toxic, strict=True):
         (inside if label else outside).update(found)
     n_toxic, n_other = int(toxic.sum()), int((1 - toxic).sum())
-    least = max(LEAST_TEXTS, LEAST_SHARE * n_toxic)
-    weights = {
-        b: float(np.log((n + 0.5) / (n_toxic + 1)) - np.log((outside[b] + 0.5) / (n_other + 1))) for b, n in inside.items() if n >= least
-    }
+    ranked = []
+    for b, n in inside.items():
+        other = outside[b]
+        weight = np.log((n + 0.5) / (n_toxic + 1)) - np.log((other + 0.5) / (n_other + 1))
+        if n >= LEAST_SHARE * n_toxic and weight >= LEAST_WEIGHT:
+            evidence = n * np.log(n / (n + other) / (n_toxic / len(texts)))
+            evidence += other * np.log(other / (n + other) / (n_other / len(texts))) if other else 0
+            if evidence >= LEAST_EVIDENCE:
+                ranked.append((evidence, len(b), b, float(weight)))
     chosen: dict[str, float] = {}
-    for b in sorted(weights, key=lambda b: (inside[b] * weights[b], len(b), b), reverse=True):
-        if weights[b] >= LEAST_WEIGHT and not any(b.startswith(c) or c.startswith(b) for c in chosen):
-            chosen[b] = weights[b]
+    for _, _, b, weight in sorted(ranked, reverse=True):
+        if not any(b.startswith(c) or c.startswith(b) for c in chosen):
+            chosen[b] = weight
     return chosen
 
 
