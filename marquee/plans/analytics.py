@@ -74,13 +74,14 @@ def customer_rfm_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
     b = conformed(spark, feeds_dir).bookings
     ref = b.agg(F.max("booking_date").alias("_ref_date"))
     per = (
-        b.filter(paid() & F.col("booking_date").isNotNull())
+        b.filter(paid())
         .groupBy("customer_id")
         .agg(
             F.max("booking_date").alias("_last"),
             F.count_distinct("booking_id").alias("frequency"),
             money_sum("realized_revenue").alias("_monetary"),
         )
+        .filter(F.col("_last").isNotNull())
     )
     s = with_scalars(per, ref).withColumn("recency_days", F.datediff("_ref_date", "_last"))
     r = F.when(F.col("recency_days") <= 30, 3).when(F.col("recency_days") <= 90, 2).otherwise(1)

@@ -60,5 +60,18 @@ class Conformed:
         )
 
 
-def conformed(spark: SparkSession, feeds_dir: str) -> Conformed:
-    return Conformed(spark, feeds_dir)
+class StoredTables:
+    """The silver tables that the last refresh published, for jobs that need not rebuild them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in ("theaters", "movies", "customers", "payments", "shows", "bookings"):
+            raise AttributeError(name)
+        return self.spark.table(f"marquee.silver_{name}")
+
+
+def conformed(spark: SparkSession, source: str | Conformed | StoredTables) -> Conformed | StoredTables:
+    """The silver tables behind a job: built from a folder of feeds, or those given."""
+    return Conformed(spark, source) if isinstance(source, str) else source

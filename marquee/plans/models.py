@@ -8,7 +8,11 @@ test metric are saved under the shared storage root.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -16,7 +20,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ from marquee.plans.conformed import conformed
 from marquee.session import new_run_dir
 
 CUTOFF = "2026-04-01"
+MOST_MOVIES = 100_000
 
 
 def _save(spark: SparkSession, name: str, model: PipelineModel, metrics: dict) -> str:
@@ -94,7 +98,7 @@ def booking_cancellation_model(spark: SparkSession, feeds_dir: str) -> DataFrame
     feats = per.select(
         "booking_id",
         "booking_date",
-        (F.col("booking_status") == "CANCELLED").cast("int").alias("label"),
+        F.coalesce(F.col("booking_status") == "CANCELLED", F.lit(False)).cast("int").alias("label"),
         "tickets_count",
         hours_between("booked_at", "show_start_ts").alias("lead_hours"),
         "booking_channel",
@@ -124,7 +128,7 @@ def payment_failure_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     feats = p.select(
         "payment_id",
         "payment_date",
-        (F.col("payment_status") == "FAILED").cast("int").alias("label"),
+        F.coalesce(F.col("payment_status") == "FAILED", F.lit(False)).cast("int").alias("label"),
         "gateway_name",
         "payment_method",
         "retry_count",
@@ -140,40 +144,55 @@ def payment_failure_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return out.select("payment_id", F.col("p").alias("failure_probability"), "label")
 
 
+#: What shows may be grouped by to forecast their seats; the empty grouping is all shows alike.
+FORECAST_GROUPS = [[], ["movie_id"], ["theater_id"], ["day_part", "is_weekend_show"], ["movie_id", "is_weekend_show"], ["movie_id", "day_part"]]
+VALIDATION_START = "2026-02-01"
+
+
+def _group_medians(train: DataFrame, groups: list[str]) -> DataFrame:
+    """Median seats of each group of shows; the median has the smallest absolute error of any one guess."""
+    return train.groupBy(*groups).agg(F.percentile_approx("actual_seats", 0.5, 1000).cast("double").alias("predicted_seats"))
+
+
+def _forecast(shows: DataFrame, medians: DataFrame, overall: DataFrame, groups: list[str]) -> DataFrame:
+    """Each show with its group's median, or that of all shows where its group is new."""
+    found = with_scalars(shows, overall.withColumnRenamed("predicted_seats", "_overall"))
+    found = found.join(medians, groups, "left") if groups else found.withColumn("predicted_seats", F.col("_overall"))
+    return found.withColumn("predicted_seats", F.coalesce("predicted_seats", "_overall", F.lit(0.0))).drop("_overall")
+
+
 def show_occupancy_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Predicted paid seats of each show on or after the cut-off, from its schedule attributes."""
+    """Predicted paid seats of each show on or after the cut-off, from its schedule attributes.
+
+    Few shows sell very many seats, so the forecast is the median of similar earlier
+    shows.  Which attributes make shows similar is chosen on the last months before
+    the cut-off, after fitting on those before them.
+    """
     c = conformed(spark, feeds_dir)
-    s = gd.shows_with_totals(c.shows, c.bookings).filter(
-        F.col("show_status").isNull() | (F.col("show_status") != "CANCELLED")
-    )
-    cat = ["theater_id", "movie_id", "show_weekday", "day_part", "show_format", "is_weekend_show"]
-    num = ["base_price", "available_seats"]
-    df = s.select(
+    attributes = sorted({x for groups in FORECAST_GROUPS for x in groups})
+    shows = gd.shows_with_totals(c.shows, c.bookings).filter(F.col("show_status").isNull() | (F.col("show_status") != "CANCELLED"))
+    shows = shows.select(
         "show_id", "show_date", F.col("booked_seats").alias("actual_seats"),
-        "theater_id", "movie_id", F.weekday("show_date").cast("string").alias("show_weekday"), "day_part",
-        "show_format", F.col("is_weekend_show").cast("string").alias("is_weekend_show"),
-        F.col("base_price").cast("double"), F.col("available_seats").cast("double"),
-    )
-    for col in cat:
-        df = df.withColumn(col, F.coalesce(F.col(col).cast("string"), F.lit("<null>")))
-    train = df.filter(F.col("show_date") < F.lit(CUTOFF)).withColumn("label", F.col("actual_seats").cast("double"))
-    test = df.filter(F.col("show_date") >= F.lit(CUTOFF))
-    stages = _categorical(cat) + [
-        Imputer(inputCols=num, outputCols=[f"{n}_imp" for n in num], strategy="median"),
-        VectorAssembler(inputCols=[f"{x}_ix" for x in cat] + [f"{n}_imp" for n in num], outputCol="features"),
-        GBTRegressor(maxIter=60, maxDepth=5, maxBins=512, seed=7, lossType="absolute"),
+        *[F.coalesce(F.col(x).cast("string"), F.lit("<null>")).alias(x) for x in attributes],
+    ).checkpoint(eager=True)
+    train, test = shows.filter(F.col("show_date") < CUTOFF), shows.filter(F.col("show_date") >= CUTOFF)
+    early, late = train.filter(F.col("show_date") < VALIDATION_START), train.filter(F.col("show_date") >= VALIDATION_START)
+    error = F.avg(F.abs(F.col("predicted_seats") - F.col("actual_seats")))
+    trials = [
+        _forecast(late, _group_medians(early, g), _group_medians(early, []), g).agg(error.alias("error")).withColumn("k", F.lit(k))
+        for k, g in enumerate(FORECAST_GROUPS)
     ]
-    model = Pipeline(stages=stages).fit(train)
-    pred = model.transform(test).select(
-        "show_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_seats"), "actual_seats"
-    )
-    mean = train.agg(F.avg("label").alias("_mean"))
-    err = with_scalars(pred, mean).agg(
-        F.avg(F.abs(F.col("predicted_seats") - F.col("actual_seats"))).alias("mae"),
-        F.avg(F.abs(F.col("_mean") - F.col("actual_seats"))).alias("baseline_mae"),
-    ).first()
-    _save(spark, "occupancy", model, {"test_mae": err["mae"], "baseline_mae": err["baseline_mae"]})
-    return pred
+    best = reduce(DataFrame.union, trials).orderBy(F.col("error").asc_nulls_last(), "k").first()["k"]
+    groups = FORECAST_GROUPS[best]
+    medians = _group_medians(train, groups)
+    predicted = _forecast(test, medians, _group_medians(train, []), groups)
+    mean = train.agg(F.avg("actual_seats").alias("_mean"))
+    errors = with_scalars(predicted, mean).agg(error.alias("mae"), F.avg(F.abs(F.col("_mean") - F.col("actual_seats"))).alias("mean_mae")).first()
+    path = new_run_dir(spark, "model-occupancy")
+    medians.write.parquet(f"{path}/medians")
+    metrics = {"grouped_by": groups, "test_mae": errors["mae"], "baseline_mae": errors["mean_mae"]}
+    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").write.json(f"{path}/metrics")
+    return predicted.select("show_id", "predicted_seats", "actual_seats")
 
 
 def customer_kmeans_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -203,7 +222,8 @@ def customer_kmeans_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
     vec = VectorAssembler(inputCols=zc, outputCol="features").transform(z)
     km = KMeans(k=4, seed=11, maxIter=300, tol=0.0).fit(vec)
     assigned = km.transform(vec).select("customer_id", *zc, F.col("prediction").alias("segment")).checkpoint(eager=True)
-    for _ in range(200):
+    # Each step makes the segments strictly tighter, so the steps come to an end.
+    while True:
         cents = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in zc]).collect()
         dist = [
             sum((F.col(c) - F.lit(float(r[c]))) ** 2 for c in zc).alias(f"_d{int(r['segment'])}") for r in cents
@@ -232,29 +252,50 @@ def customer_kmeans_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return assigned.select("customer_id", F.col("segment").cast("int"), *zc)
 
 
+ID_BLOCKS = 4096
+
+
+def _integer_ids(values: DataFrame, column: str, name: str) -> DataFrame:
+    """A small integer for each distinct value, numbered block by block so that no task sees all of them."""
+    block = F.pmod(F.xxhash64(column), F.lit(ID_BLOCKS)).cast("int")
+    within = F.row_number().over(Window.partitionBy("_block").orderBy(column)) - 1
+    return values.select(column).distinct().withColumn("_block", block).select(column, (within * ID_BLOCKS + F.col("_block")).alias(name))
+
+
 def movie_recommendations(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Top five movies per customer that they have not booked, from implicit-feedback ALS.
 
-    Paid tickets per (customer, movie) are the implicit signal; ALS learns
-    customer and movie factors from who books what together, and
-    recommendations exclude movies the customer already booked.
+    Paid tickets per (customer, movie) are the implicit signal; ALS learns customer and
+    movie factors from who books what together.  Every movie that a customer has not
+    booked is scored, so each gets five while that many are left.  The catalog's
+    factors are sent to all tasks, once their number is known to be small.
     """
-    b = conformed(spark, feeds_dir).bookings.filter(paid())
-    r = b.groupBy("customer_id", "movie_id").agg(F.sum("tickets_count").cast("float").alias("strength"))
-    cu = StringIndexer(inputCol="customer_id", outputCol="u").fit(r)
-    mv = StringIndexer(inputCol="movie_id", outputCol="i").fit(r)
-    ri = mv.transform(cu.transform(r)).select(F.col("u").cast("int"), F.col("i").cast("int"), "strength", "customer_id", "movie_id")
-    als = ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
-              regParam=0.05, alpha=10.0, seed=5, coldStartStrategy="drop")
-    model = als.fit(ri)
-    recs = model.recommendForAllUsers(25).select("u", F.explode("recommendations").alias("r"))
-    recs = recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score"))
-    seen = ri.select("u", "i")
-    fresh = recs.join(seen, ["u", "i"], "left_anti")
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
-    top = fresh.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 5)
-    users = ri.select("u", "customer_id").distinct()
-    items = ri.select("i", "movie_id").distinct()
-    return top.join(users, "u").join(items, "i").select(
-        "customer_id", "movie_id", F.col("rank").cast("int"), F.col("score").cast("double")
-    )
+    b = conformed(spark, feeds_dir).bookings.filter(paid() & F.col("customer_id").isNotNull() & F.col("movie_id").isNotNull())
+    strength = b.groupBy("customer_id", "movie_id").agg(F.sum("tickets_count").cast("float").alias("strength"))
+    users, items = _integer_ids(strength, "customer_id", "u"), _integer_ids(strength, "movie_id", "i")
+    ratings = strength.join(users, "customer_id").join(items, "movie_id").checkpoint(eager=True)
+    columns = "customer_id string, movie_id string, rank int, score double"
+    if ratings.isEmpty():
+        return spark.createDataFrame([], columns)
+    als = ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=5)
+    model = als.fit(ratings)
+    names = ratings.select(F.col("i").alias("id"), "movie_id").distinct()
+    catalog = model.itemFactors.join(names, "id").orderBy("movie_id")
+    if catalog.count() > MOST_MOVIES:
+        raise ValueError(f"more than {MOST_MOVIES} movies to score for each customer")
+    rows = catalog.collect()
+    movies = np.array([r["movie_id"] for r in rows])
+    factors = np.array([r["features"] for r in rows])
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            scores = np.stack(batch["features"]) @ factors.T
+            for row, booked in enumerate(batch["booked"]):
+                scores[row, np.isin(movies, booked)] = -np.inf
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+            row, rank = np.nonzero(np.isfinite(np.take_along_axis(scores, order, axis=1)))
+            at = order[row, rank]
+            yield pd.DataFrame({"customer_id": batch["customer_id"].to_numpy()[row], "movie_id": movies[at], "rank": rank + 1, "score": scores[row, at]})
+
+    booked = ratings.groupBy(F.col("u").alias("id")).agg(F.first("customer_id").alias("customer_id"), F.collect_set("movie_id").alias("booked"))
+    return model.userFactors.join(booked, "id").select("customer_id", "features", "booked").mapInPandas(best, columns)

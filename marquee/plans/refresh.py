@@ -15,7 +15,7 @@ gold warning counts from ``observe`` on the written plans.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,6 @@ class Lakehouse:
     landing_root: str
     store_root: str
     tables_root: str
-    last_ingest_ms: dict[str, int] = field(default_factory=dict)
 
     def paths(self, entity: str) -> IngestPaths:
         return IngestPaths(self.landing_root, self.store_root, entity)
@@ -63,14 +62,16 @@ def new_lakehouse(spark: SparkSession, name: str) -> Lakehouse:
 
 
 def land_feeds(
-    spark: SparkSession, feeds_dir: str, landing_root: str, staging: str, where=None
+    spark: SparkSession, feeds_dir: str, landing_root: str, staging: str, where=None, prefix: str = ""
 ) -> list[LandedFile]:
-    """Write every feed table as landing files; ``where`` optionally selects the rows to land."""
+    """Write every feed table as landing files; ``where`` selects rows, ``prefix`` starts all file names."""
     out = []
     for spec in FEEDS:
         df = read_feed(spark, feeds_dir, spec.entity)
         if where is not None:
             df = df.filter(where)
+        if prefix:
+            df = df.withColumn("source_file", F.concat(F.lit(prefix), "source_file"))
         out += write_landing_files(spark, df, spec.entity, landing_root, f"{staging}/{spec.entity}")
     return out
 
@@ -81,7 +82,7 @@ def ingest_all(lake: Lakehouse, files_per_batch: int = 256) -> dict[str, DataFra
     bronze = {}
     for spec in FEEDS:
         paths = lake.paths(spec.entity)
-        schema = evolve_schema(spark, paths, spec.payload_schema(), lake.last_ingest_ms.get(spec.entity))
+        schema = evolve_schema(spark, paths, spec.payload_schema())
         run_ingest(spark, paths, schema, files_per_batch)
         bronze[spec.entity] = read_bronze(spark, paths, schema).select(
             *spec.columns, "source_file", "landed_at", "_source_file", "_ingested_at"
@@ -160,6 +161,33 @@ def refresh(lake: Lakehouse, files_per_batch: int = 256) -> tuple[DataFrame, Dat
     )
 
 
+def rebuild(lake: Lakehouse, landing_root: str | None = None) -> tuple[Lakehouse, DataFrame]:
+    """Refresh a deployment from scratch: returns it with its new state, and row counts per dataset.
+
+    Bronze tables and ingest progress start together in a new folder and read every
+    landing file now present, those of ``landing_root`` if the source was written anew.
+    Silver and gold keep their names and stay readable until each is replaced.  The
+    earlier state is left in place; keep the returned deployment for later refreshes.
+    """
+    fresh = replace(lake, landing_root=landing_root or lake.landing_root, store_root=new_run_dir(lake.spark, "state"))
+    return fresh, refresh(fresh)[0]
+
+
+def full_rebuild_existing_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rebuild a deployment after its source was written anew: row counts before and after.
+
+    The deployment first holds what had landed by the end of 2025.  Then all feed rows
+    land in a new folder, under new file names, and replace everything it held.
+    """
+    lake = new_lakehouse(spark, "rebuild")
+    land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging", F.col("landed_at") < F.lit("2026-01-01"))
+    before = refresh(lake)[0].select("dataset", F.col("rows").alias("rows_before")).checkpoint(eager=True)
+    anew = f"{lake.landing_root}-anew"
+    land_feeds(spark, feeds_dir, anew, f"{lake.store_root}/staging-anew", prefix="anew/")
+    after = rebuild(lake, anew)[1].withColumnRenamed("rows", "rows_after")
+    return after.join(before, "dataset").select("dataset", "layer", "rows_before", "rows_after")
+
+
 def refresh_incremental_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Land the feeds, ingest unseen files, rebuild silver and gold; row counts per dataset."""
     lake = new_lakehouse(spark, "refresh")
@@ -177,9 +205,7 @@ def refresh_full_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """
     lake = new_lakehouse(spark, "full-refresh")
     land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging")
-    fresh = Lakehouse(spark, lake.landing_root, new_run_dir(spark, "full-refresh-state"), lake.tables_root)
-    counts, _, _ = refresh(fresh)
-    return counts
+    return rebuild(lake)[1]
 
 
 def quality_rule_report(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -316,7 +316,7 @@ GROUP BY payment_date
 CUSTOMER_RFM_SQL = over_silver(f"""
 , per AS (SELECT customer_id, max(booking_date) AS last_paid, count(DISTINCT booking_id) AS frequency,
                  sum({money('realized_revenue')}) AS m
-          FROM silver_bookings WHERE {PAID} AND booking_date IS NOT NULL GROUP BY customer_id),
+          FROM silver_bookings WHERE {PAID} GROUP BY customer_id HAVING max(booking_date) IS NOT NULL),
 scored AS (SELECT customer_id, CAST(datediff('day', last_paid, (SELECT max(booking_date) FROM silver_bookings)) AS INTEGER) AS recency_days,
                   frequency, round(m, 2)::DOUBLE AS monetary, m FROM per),
 s2 AS (SELECT *, CAST(CASE WHEN recency_days <= 30 THEN 3 WHEN recency_days <= 90 THEN 2 ELSE 1 END AS INTEGER) AS r_score,

@@ -2,13 +2,13 @@
 
 Feed timestamps carry no zone, so the session time zone is pinned to UTC.
 Stored tables, landing files and streaming checkpoints live under the shared
-folder the cluster names in ``spark.checkpoint.dir``; a session without that
-setting (a laptop or a test) gets a fresh local folder.
+folder the cluster names in ``spark.checkpoint.dir``; a local session without that
+setting (a laptop or a test) gets a fresh local folder, a cluster must name one.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -44,9 +44,11 @@ def build_session(app: str = "marquee", master: str | None = None, **conf: str)
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, set locally only when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``, set only where unset in a local session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="marquee-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
@@ -57,6 +59,6 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, under the shared storage root."""
     path = f"{storage_root(spark)}/marquee/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -19,10 +19,14 @@ replay never duplicates rows:
   failing each rule;
 * ``quarantine/<entity>/batch_id=N``: the dropped rows with the rules they failed.
 
-The schema grows, never shrinks: before a run, fields seen in files that
-arrived since the last run are appended to the stored schema, and the stream
-restarts on the same checkpoint with the wider schema; older rows read the
-new field as NULL.
+The schema grows, never shrinks: before a run, fields seen in files that no run
+has loaded are appended to the stored schema, and the stream restarts on the
+same checkpoint with the wider schema; older rows read the new field as NULL.
+
+Files are recognised by path alone, however old their modification time, so a
+backfill or a copy that keeps its times is loaded too.  The stream remembers every
+path it has seen (some hundred bytes each, in the checkpoint and on the driver); a
+deployment that lands millions of files moves loaded ones out of the landing folder.
 """
 
 from __future__ import annotations
@@ -39,6 +43,9 @@ from marquee.schemas import BY_ENTITY, FeedSpec
 from marquee.sources.landing import entity_folder, qualified
 
 
+OLDEST_FILE = "36500d"
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     """Where one feed's landing files, bronze table, side tables and progress live."""
@@ -96,14 +103,16 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    fs.mkdirs(p.getParent())
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(tmp, p, options)
 
 
 def stored_schema(spark: SparkSession, paths: IngestPaths, initial: StructType) -> StructType:
@@ -118,36 +127,37 @@ def widen_schema(current: StructType, seen: StructType) -> StructType:
     return StructType(current.fields + extra)
 
 
-def evolve_schema(spark: SparkSession, paths: IngestPaths, initial: StructType, since_ms: int | None) -> StructType:
-    """Stored schema widened by fields seen in landing files modified after ``since_ms``."""
+def unseen_files(spark: SparkSession, paths: IngestPaths) -> list[str] | None:
+    """Landing files that no committed batch has loaded; None before the first run, when all are new."""
+    if not _exists(spark, paths.quality):
+        return None
+    prefix = qualified(spark, paths.landing) + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths.landing)
+    relative = F.substring(F.col("_metadata.file_path"), len(prefix) + 1, 1 << 20).alias("source_file")
+    loaded = read_quality(spark, paths).select("source_file")
+    return [r["path"] for r in files.select("path", relative).join(loaded, "source_file", "left_anti").collect()]
+
+
+def evolve_schema(spark: SparkSession, paths: IngestPaths, initial: StructType) -> StructType:
+    """Stored schema widened by the fields of landing files that no run has loaded."""
     current = stored_schema(spark, paths, initial)
+    new = unseen_files(spark, paths)
+    if new == []:
+        return current
     reader = spark.read.option("recursiveFileLookup", "true").option("dropFieldIfAllNull", "true")
-    if since_ms is not None:
-        reader = reader.option("modifiedAfter", _iso_ms(since_ms))
-    try:
-        seen = reader.json(paths.landing).schema
-    except Exception as exc:  # no new files: nothing to infer
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc):
-            seen = StructType([])
-        else:
-            raise
+    seen = reader.json(new or paths.landing).schema
     wider = widen_schema(current, StructType([f for f in seen.fields if not f.name.startswith("_")]))
     _write_text(spark, paths.schema_file, wider.json())
     return wider
 
 
-def _iso_ms(ms: int) -> str:
-    import datetime as dt
-
-    return dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
-
-
 def landing_stream(spark: SparkSession, paths: IngestPaths, schema: StructType, files_per_batch: int) -> DataFrame:
     """Stream of landing rows with their file's relative path and arrival time."""
     prefix = qualified(spark, paths.landing) + "/"
     raw = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", OLDEST_FILE)
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
         .json(paths.landing)
@@ -169,9 +179,11 @@ def _batch_writer(spec: FeedSpec, paths: IngestPaths):
         part = f"batch_id={batch_id}"
         if all(_exists(batch.sparkSession, f"{t}/{part}/_SUCCESS") for t in (paths.bronze, paths.quality, paths.quarantine)):
             return  # a replay of a batch whose output was already committed
-        batch = batch.withColumn("_ingested_at", F.greatest(F.current_timestamp(), F.col("landed_at")))
-        batch = batch.withColumn("_failed_rules", failed_rules(rules)).persist()
+        kept = batch = batch.withColumn("_failed_rules", failed_rules(rules)).persist()
         try:
+            # One load time for the whole batch, not before any of its files' arrival.
+            loaded_at = batch.agg(F.greatest(F.current_timestamp(), F.max("landed_at"))).first()[0]
+            batch = batch.withColumn("_ingested_at", F.lit(loaded_at).cast("timestamp"))
             batch.filter(all_hold(rules)).drop("_failed_rules").write.mode("overwrite").parquet(
                 f"{paths.bronze}/{part}"
             )
@@ -198,7 +210,7 @@ def _batch_writer(spec: FeedSpec, paths: IngestPaths):
                 .parquet(f"{paths.quarantine}/{part}")
             )
         finally:
-            batch.unpersist()
+            kept.unpersist()
 
     return write
 

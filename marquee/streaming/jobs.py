@@ -30,7 +30,7 @@ from marquee.streaming.ingest import (
     read_quality,
     run_ingest,
 )
-from marquee.streaming.merge import key_bucket, merge_by_key
+from marquee.streaming.merge import current_rows, merge_batch
 from marquee.operators.quality import all_hold
 from marquee.session import configure
 
@@ -116,12 +116,11 @@ def schema_evolve_add_columns_job(spark: SparkSession, feeds_dir: str) -> DataFr
     paths = lake.paths("bookings")
     original = BOOKINGS.payload_schema()
     original = type(original)([f for f in original.fields if f.name != "referral_code"])
-    old_files = _land(spark, feeds_dir, lake, "bookings", before, "-1")
-    schema = evolve_schema(spark, paths, original, None)
+    _land(spark, feeds_dir, lake, "bookings", before, "-1")
+    schema = evolve_schema(spark, paths, original)
     run_ingest(spark, paths, schema)
-    last_ms = max((f.landed_at_ms for f in old_files), default=None)
     _land(spark, feeds_dir, lake, "bookings", ~before, "-2")
-    schema = evolve_schema(spark, paths, original, last_ms)
+    schema = evolve_schema(spark, paths, original)
     run_ingest(spark, paths, schema)
     return read_bronze(spark, paths, schema).select(
         "booking_id", "source_file", F.col("referral_code") if "referral_code" in schema.fieldNames()
@@ -159,8 +158,8 @@ UPSERT_COLUMNS = [
 ]
 
 
-def upsert_stream(spark: SparkSession, lake: Lakehouse, table: str, files_per_batch: int = 64) -> None:
-    """Merge each micro-batch of bronze-valid booking rows into ``table`` by booking_id.
+def upsert_stream(spark: SparkSession, lake: Lakehouse, table: str, files_per_batch: int = 64) -> DataFrame:
+    """Merge each micro-batch of bronze-valid booking rows into ``table`` by booking_id; returns its rows.
 
     The whole booking row takes part in the version order, so the newest
     version wins whatever batch it arrives in, and a replayed batch leaves the
@@ -170,11 +169,10 @@ def upsert_stream(spark: SparkSession, lake: Lakehouse, table: str, files_per_ba
     paths = lake.paths("bookings")
     schema = BOOKINGS.payload_schema()
     stream = landing_stream(spark, paths, schema, files_per_batch).filter(all_hold(BOOKINGS.bronze_rules))
+    stream = stream.select(*BOOKINGS.columns, "source_file", "landed_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*BOOKINGS.columns, "source_file", "landed_at").withColumn("key_bucket", key_bucket("booking_id"))
-        order = version_order(rows.drop("key_bucket"))
-        merge_by_key(spark, rows, table, ["booking_id"], order, "key_bucket")
+        merge_batch(batch, batch_id, table, ["booking_id"], version_order)
 
     q = (
         stream.writeStream.foreachBatch(merge)
@@ -183,6 +181,7 @@ def upsert_stream(spark: SparkSession, lake: Lakehouse, table: str, files_per_ba
         .start()
     )
     q.awaitTermination()
+    return current_rows(spark, table, stream.schema, ["booking_id"], version_order)
 
 
 def upsert_current_bookings_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -190,8 +189,7 @@ def upsert_current_bookings_job(spark: SparkSession, feeds_dir: str) -> DataFram
     lake = new_lakehouse(spark, "upsert")
     _land(spark, feeds_dir, lake, "bookings")
     table = f"{lake.tables_root}/current_bookings"
-    upsert_stream(spark, lake, table)
-    return spark.read.parquet(table).select(*UPSERT_COLUMNS)
+    return upsert_stream(spark, lake, table).select(*UPSERT_COLUMNS)
 
 
 def stream_latest_booking_state_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -199,5 +197,4 @@ def stream_latest_booking_state_job(spark: SparkSession, feeds_dir: str) -> Data
     lake = new_lakehouse(spark, "latest-state")
     _land(spark, feeds_dir, lake, "bookings")
     table = f"{lake.tables_root}/booking_state"
-    upsert_stream(spark, lake, table)
-    return spark.read.parquet(table).select("booking_id", "booking_status", "updated_at", "source_file")
+    return upsert_stream(spark, lake, table).select("booking_id", "booking_status", "updated_at", "source_file")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import math
+import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from marquee.plans import analytics
 from marquee.plans import estimates as E
 from marquee.plans import linkage as K
 from marquee.plans import models as M
@@ -130,7 +131,33 @@ def test_asof_theater_version(spark):
     assert out == {"BK1": "Old", "BK2": "New", "BK3": None}
 
 
-def test_forecast_beats_the_mean(spark, sf_mid):
-    pred = M.show_occupancy_forecast(spark, sf_mid)
-    assert pred.filter(F.col("predicted_seats") < 0).count() == 0
-    assert not math.isnan(pred.agg(F.avg("predicted_seats")).first()[0] or 0.0)
+def test_forecast_beats_the_mean(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    pred = M.show_occupancy_forecast(spark, folder)
+    assert pred.filter("predicted_seats < 0 or predicted_seats is null").count() == 0
+    c = M.conformed(spark, folder)
+    shows = M.gd.shows_with_totals(c.shows, c.bookings).filter("coalesce(show_status, '') <> 'CANCELLED'")
+    mean = shows.filter(F.col("show_date") < M.CUTOFF).agg(F.avg("booked_seats")).first()[0]
+    row = pred.agg(F.count("*"), F.avg(F.abs(F.col("predicted_seats") - F.col("actual_seats"))), F.avg(F.abs(F.lit(mean) - F.col("actual_seats")))).first()
+    assert row[0] >= 1000 and row[1] <= 0.9 * row[2]
+
+
+def test_every_customer_gets_five_new_movies(spark, sf_mid):
+    recs = M.movie_recommendations(spark, sf_mid).checkpoint()
+    booked = M.conformed(spark, sf_mid).bookings.filter(M.paid()).select("customer_id", "movie_id").distinct().checkpoint()
+    assert recs.join(booked, ["customer_id", "movie_id"]).count() == 0
+    movies = booked.select("movie_id").distinct().count()
+    due = booked.filter("customer_id is not null").groupBy("customer_id").agg(F.least(F.lit(5), F.lit(movies) - F.count("movie_id")).alias("due"))
+    got = recs.groupBy("customer_id").agg(F.count("*").alias("n"), F.max("rank").alias("last"))
+    assert due.join(got, "customer_id", "left").filter("coalesce(n, 0) <> due or last <> n").count() == 0
+
+
+def test_undated_bookings_count_for_frequency(spark):
+    from feedkit import booking, payment
+
+    feeds = base(
+        bookings=[booking("BK1"), booking("BK2", booked_at="N/A")],
+        payments=[payment("PY1", "BK1"), payment("PY2", "BK2")],
+    )
+    (row,) = analytics.customer_rfm_segments(spark, write_feeds(spark, feeds)).collect()
+    assert row["frequency"] == 2

@@ -8,6 +8,7 @@ import pytest
 
 from marquee.plans import layers as L
 from marquee.plans import layers_sql as LQ
+from marquee.plans import models as M
 from marquee.plans import reports as R
 from marquee.plans import reports_sql as RQ
 
@@ -31,3 +32,14 @@ def test_odd_tables(spark, data_root, job, sql):
     if not os.path.isdir(folder):
         pytest.skip("no odd tables next to the test data")
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+MODELS = [M.payment_failure_model, M.booking_cancellation_model, M.show_occupancy_forecast, M.movie_recommendations, M.customer_kmeans_segments]
+
+
+@pytest.mark.parametrize("job", MODELS, ids=lambda job: job.__name__)
+def test_models_run_on_odd_tables(spark, data_root, job):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the test data")
+    assert job(spark, folder).count() > 0

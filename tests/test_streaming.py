@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.quality import all_hold
+from marquee.operators.versions import latest_per_key, version_order
+from marquee.plans import analytics
 from marquee.plans import refresh as RF
+from marquee.plans.conformed import StoredTables
 from marquee.schemas import BOOKINGS, BY_ENTITY
 from marquee.sources.feeds import read_feed
 from marquee.streaming import jobs as J
 from marquee.streaming import streams as S
 from marquee.streaming import streams_sql as Q
-from marquee.streaming.ingest import read_bronze, run_ingest
+from marquee.streaming.ingest import read_bronze, run_ingest, unseen_files
+from marquee.streaming.merge import current_rows, merge_batch
 
 from oracle import assert_same, duck
 
@@ -43,6 +47,33 @@ def test_rerun_adds_nothing_and_new_files_add_only_their_rows(spark, sf_small):
     assert got == _bronze_counts(spark, sf_small, "bookings")
 
 
+def test_file_much_older_than_the_newest_is_loaded(spark, sf_small):
+    lake = RF.new_lakehouse(spark, "test-late")
+    paths = lake.paths("theaters")
+    newest = read_feed(spark, sf_small, "theaters").agg(F.max("landed_at")).first()[0]
+    late = F.col("landed_at") < F.lit(newest) - F.expr("INTERVAL 20 DAYS")
+    J._land(spark, sf_small, lake, "theaters", ~late, "-a")
+    run_ingest(spark, paths)
+    J._land(spark, sf_small, lake, "theaters", late, "-b")
+    assert len(unseen_files(spark, paths)) > 0
+    run_ingest(spark, paths)
+    got = read_bronze(spark, paths).groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert {r["source_file"]: r["n"] for r in got} == _bronze_counts(spark, sf_small, "theaters")
+    assert unseen_files(spark, paths) == []
+
+
+def test_small_batch_writes_little_and_replays_change_nothing(spark, sf_small):
+    rows = read_feed(spark, sf_small, "bookings").filter(all_hold(BOOKINGS.bronze_rules)).select(*BOOKINGS.columns, "source_file", "landed_at")
+    path = f"{RF.new_lakehouse(spark, 'test-merge').tables_root}/bookings"
+    part = F.pmod(F.xxhash64("source_file"), F.lit(20))
+    for batch_id, some in enumerate([part < 12, part == 12, part == 13, part > 13]):
+        for _ in range(2):
+            merge_batch(rows.filter(some), batch_id, path, ["booking_id"], version_order)
+    assert spark.read.parquet(f"{path}/batch=1").count() <= rows.filter(part == 12).count()
+    got = current_rows(spark, path, rows.schema, ["booking_id"], version_order)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, latest_per_key(rows, "booking_id").collect()), key=str)
+
+
 def test_bronze_keeps_rows_verbatim_with_lineage(spark, sf_small):
     out = J.bronze_customers_job(spark, sf_small)
     feed = read_feed(spark, sf_small, "customers").filter(all_hold(BY_ENTITY["customers"].bronze_rules))
@@ -81,7 +112,12 @@ def test_incremental_refresh_equals_full_refresh(spark, sf_small):
     RF.land_feeds(spark, sf_small, lake.landing_root, f"{lake.store_root}/stage-b", ~early)
     incremental = {r["dataset"]: r["rows"] for r in RF.refresh(lake)[0].collect()}
     gold_inc = sorted(map(tuple, spark.table("marquee.gold_revenue_daily").collect()), key=str)
-    full = {r["dataset"]: r["rows"] for r in RF.refresh_full_job(spark, sf_small).collect()}
+    for job in (analytics.customer_lifetime_value, analytics.customer_rfm_segments):
+        stored, built = job(spark, StoredTables(spark)), job(spark, sf_small)
+        assert "booking_feed" not in stored._jdf.queryExecution().toString()
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, built.collect()), key=str)
+    _, rebuilt = RF.rebuild(lake)
+    full = {r["dataset"]: r["rows"] for r in rebuilt.collect()}
     gold_full = sorted(map(tuple, spark.table("marquee.gold_revenue_daily").collect()), key=str)
     assert incremental == full and len(incremental) == 17
     assert gold_inc == gold_full
