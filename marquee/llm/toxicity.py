@@ -98,20 +98,22 @@ def _clauses(text: str) -> list[str]:
     return re.split(r"[.!?;\n]", text)
 
 
+def _beginnings(text: str) -> set[str]:
+    """The first letters of all words, from three on; a space marks the end of a short word."""
+    return {(w + " ")[:n] for w in set(_WORD.findall(text.lower())) for n in range(3, min(len(w) + 1, LONGEST_BEGINNING) + 1)}
+
+
 def learn_insults(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     """Word beginnings that nearly only toxic texts have, with the logarithm of how much more often they do."""
-    beginnings = [
-        {(w + " ")[:n] for w in set(_WORD.findall(t.lower())) for n in range(3, min(len(w) + 1, LONGEST_BEGINNING) + 1)} for t in texts
-    ]
-    inside, outside = Counter(), Counter()
-    for found, label in zip(beginnings, toxic, strict=True):
-        (inside if label else outside).update(found)
     n_toxic, n_other = int(toxic.sum()), int((1 - toxic).sum())
+    inside = Counter(b for text, label in zip(texts, toxic, strict=True) if label for b in _beginnings(text))
+    inside = {b: n for b, n in inside.items() if n >= LEAST_SHARE * n_toxic}
+    outside = Counter(b for text, label in zip(texts, toxic, strict=True) if not label for b in _beginnings(text) if b in inside)
     ranked = []
     for b, n in inside.items():
         other = outside[b]
         weight = np.log((n + 0.5) / (n_toxic + 1)) - np.log((other + 0.5) / (n_other + 1))
-        if n >= LEAST_SHARE * n_toxic and weight >= LEAST_WEIGHT:
+        if weight >= LEAST_WEIGHT:
             evidence = n * np.log(n / (n + other) / (n_toxic / len(texts)))
             evidence += other * np.log(other / (n + other) / (n_other / len(texts))) if other else 0
             if evidence >= LEAST_EVIDENCE:
