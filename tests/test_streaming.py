@@ -123,6 +123,16 @@ def test_incremental_refresh_equals_full_refresh(spark, sf_small):
     assert gold_inc == gold_full
 
 
+def test_rebuild_replaces_everything_the_deployment_held(spark, sf_small):
+    rows = {r["dataset"]: r for r in RF.full_rebuild_existing_job(spark, sf_small).collect()}
+    assert len(rows) == 17
+    for spec in BY_ENTITY.values():
+        kept = read_feed(spark, sf_small, spec.entity).filter(all_hold(spec.bronze_rules))
+        early = kept.filter(F.col("landed_at") < F.lit("2026-01-01")).count()
+        found = rows[f"bronze_{spec.entity}"]
+        assert (found["rows_before"], found["rows_after"]) == (early, kept.count())
+
+
 STREAMS = [
     (S.stream_revenue_hourly_windows, Q.STREAM_REVENUE_HOURLY_SQL),
     (S.stream_gateway_failure_alerts, Q.STREAM_GATEWAY_ALERTS_SQL),
