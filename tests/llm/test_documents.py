@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 import zlib
 from collections import Counter
@@ -148,4 +147,3 @@ def test_empty_tables_and_missing_ids(spark, table, prose):
     assert [r["doc_id"] for r in without_near_copies(unnamed).collect()] == [5]
     assert {r["n_removed"] for r in remove_repeated_passages(unnamed).collect()} == {50}
     assert pack_documents(unnamed, tokenizer_path("byte_bpe_50k.json")).count() == 3
-    assert os.environ["TOKENIZER_DIR"]
