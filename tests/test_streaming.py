@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from marquee.streaming import streams_sql as Q
 from marquee.streaming.ingest import read_bronze, run_ingest, unseen_files
 from marquee.streaming.merge import current_rows, merge_batch
 
+from feedkit import base, booking, write_feeds
 from oracle import assert_same, duck
 
 
@@ -112,10 +115,6 @@ def test_incremental_refresh_equals_full_refresh(spark, sf_small):
     RF.land_feeds(spark, sf_small, lake.landing_root, f"{lake.store_root}/stage-b", ~early)
     incremental = {r["dataset"]: r["rows"] for r in RF.refresh(lake)[0].collect()}
     gold_inc = sorted(map(tuple, spark.table("marquee.gold_revenue_daily").collect()), key=str)
-    for job in (analytics.customer_lifetime_value, analytics.customer_rfm_segments):
-        stored, built = job(spark, StoredTables(spark)), job(spark, sf_small)
-        assert "booking_feed" not in stored._jdf.queryExecution().toString()
-        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, built.collect()), key=str)
     _, rebuilt = RF.rebuild(lake)
     full = {r["dataset"]: r["rows"] for r in rebuilt.collect()}
     gold_full = sorted(map(tuple, spark.table("marquee.gold_revenue_daily").collect()), key=str)
@@ -123,14 +122,18 @@ def test_incremental_refresh_equals_full_refresh(spark, sf_small):
     assert gold_inc == gold_full
 
 
-def test_rebuild_replaces_everything_the_deployment_held(spark, sf_small):
-    rows = {r["dataset"]: r for r in RF.full_rebuild_existing_job(spark, sf_small).collect()}
+def test_rebuild_replaces_everything_the_deployment_held(spark):
+    later = dt.datetime(2026, 2, 1, 6, 0)
+    new = {"source_file": "landing/bookings/f2.json", "landed_at": later}
+    folder = write_feeds(spark, base(bookings=[booking("BK1"), booking("BK1"), booking("BK2", **new), booking(None, **new)]))
+    rows = {r["dataset"]: (r["rows_before"], r["rows_after"]) for r in RF.full_rebuild_existing_job(spark, folder).collect()}
     assert len(rows) == 17
-    for spec in BY_ENTITY.values():
-        kept = read_feed(spark, sf_small, spec.entity).filter(all_hold(spec.bronze_rules))
-        early = kept.filter(F.col("landed_at") < F.lit("2026-01-01")).count()
-        found = rows[f"bronze_{spec.entity}"]
-        assert (found["rows_before"], found["rows_after"]) == (early, kept.count())
+    assert rows["bronze_bookings"] == (2, 3) and rows["bronze_theaters"] == (1, 1)
+    assert rows["silver_bookings"] == (1, 2) and rows["gold_executive_kpis"] == (1, 1)
+    for job in (analytics.customer_lifetime_value, analytics.customer_rfm_segments):
+        stored = job(spark, StoredTables(spark))
+        assert "booking_feed" not in stored._jdf.queryExecution().toString()
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, job(spark, folder).collect()))
 
 
 STREAMS = [
