@@ -136,6 +136,15 @@ def test_rebuild_replaces_everything_the_deployment_held(spark):
         assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, job(spark, folder).collect()))
 
 
+def test_landing_types_are_inferred_with_and_without_null_fields(spark):
+    folder = write_feeds(spark, base(bookings=[booking("BK1"), booking("BK2", net_amount=960.0)]))
+    every = {tuple(r)[:2]: tuple(r)[2] for r in J.json_schema_infer_job(spark, folder).collect()}
+    seen = {tuple(r)[:2]: tuple(r)[2] for r in J.json_drop_null_fields_job(spark, folder).collect()}
+    assert every["bookings", "tickets_count"] == "bigint" and every["bookings", "net_amount"] == "double"
+    assert {name for entity, name in set(every) - set(seen) if entity == "bookings"} == {"coupon_code", "referral_code"}
+    assert seen == {k: v for k, v in every.items() if k in seen}
+
+
 STREAMS = [
     (S.stream_revenue_hourly_windows, Q.STREAM_REVENUE_HOURLY_SQL),
     (S.stream_gateway_failure_alerts, Q.STREAM_GATEWAY_ALERTS_SQL),
