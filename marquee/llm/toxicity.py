@@ -151,11 +151,20 @@ def _fit_line(rows: np.ndarray, y: np.ndarray, start: tuple[float, ...]) -> tupl
     """Logistic regression, held back a little towards ``start`` so that perfect separation stays finite."""
     start = np.array(start)
     line, hold = start, np.diag([0.1, 0.1, 0.01])
+
+    def loss(at: np.ndarray) -> float:
+        return float(np.logaddexp(0, np.where(y == 1, -1, 1) * (rows @ at)).sum() + (at - start) @ hold @ (at - start) / 2)
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ line, -30, 30)))
         slope = rows.T @ (p - y) + hold @ (line - start)
-        step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + hold, slope)
-        line = line - step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
+        step, now = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + hold, slope), loss(line)
+        # A full step can overshoot where the labels are nearly separate.
+        while loss(line - step) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        line = line - step
+        if np.abs(step).max() <= 1e-9:
+            break
     return tuple(line.tolist())
 
 
