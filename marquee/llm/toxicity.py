@@ -3,7 +3,7 @@
 Five small transducers read a clause word by word: insults, threats, whom the clause
 aims at, negation, and reported speech.  Composed, they turn the clause into the
 weights of its insults and threats, changed by what surrounds them.  A text scores by
-its matched clauses together, held against its length.  The insults are learned: word
+its matched clauses together for its length.  The insults are learned: word
 beginnings that set labelled toxic texts apart from others.
 """
 
@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.labelled import in_fold, labelled_sample, with_labels
+from marquee.llm.labelled import in_fold, with_labels
 from marquee.llm.wordhash import ByteHashes, slices
+from marquee.session import new_run_dir
 
-SAMPLE_ROWS, SAMPLE_CHARACTERS = 6000, 20_000
+SAMPLE_ROWS = 6000
 REJECT_FROM = 0.5
 FOLDS, TEST_FOLD = 5, 0
 
@@ -40,8 +41,8 @@ LONGEST_BEGINNING = 10
 #: An insult's beginning must be in such a share of toxic texts, be so much more frequent
 #: there (as a logarithm), and be so unlikely to be by chance (as one, too).
 LEAST_SHARE, LEAST_WEIGHT, LEAST_EVIDENCE = 0.02, 1.5, 12.0
-#: Beyond this, more matched clauses change nothing.
-MOST_STRENGTH = 15.0
+#: Each text counts as so many bytes longer, so that one word does not decide over a short one.
+MARGIN_BYTES = 1000
 LEAST_CLAUSES = 20
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -57,8 +58,8 @@ class Grammar:
 
     insults: dict[str, float]
     factors: dict[str, float] = field(default_factory=lambda: dict(FACTORS))
-    #: For the strength of a text, the logarithm of its length, and 1.
-    line: tuple[float, float, float] = (1.0, 0.0, -3.0)
+    #: For the strength of a text in 1,000 bytes, and 1.
+    line: tuple[float, float] = (1.0, -3.0)
 
     def weight(self, word: str) -> float:
         """What a word adds as an insult or threat."""
@@ -91,7 +92,8 @@ class Grammar:
 
 
 def _features(strength: np.ndarray, size: np.ndarray) -> np.ndarray:
-    return np.stack([np.minimum(strength, MOST_STRENGTH), np.log1p(size) / 10, np.ones(len(size))], axis=1)
+    # Words that match by chance grow in number with the text, so only their density tells.
+    return np.stack([1000 * strength / (size + MARGIN_BYTES), np.ones(len(size))], axis=1)
 
 
 def _clauses(text: str) -> list[str]:
@@ -103,19 +105,18 @@ def _beginnings(text: str) -> set[str]:
     return {(w + " ")[:n] for w in set(_WORD.findall(text.lower())) for n in range(3, min(len(w) + 1, LONGEST_BEGINNING) + 1)}
 
 
-def learn_insults(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
-    """Word beginnings that nearly only toxic texts have, with the logarithm of how much more often they do."""
-    n_toxic, n_other = int(toxic.sum()), int((1 - toxic).sum())
-    inside = Counter(b for text, label in zip(texts, toxic, strict=True) if label for b in _beginnings(text))
-    inside = {b: n for b, n in inside.items() if n >= LEAST_SHARE * n_toxic}
-    outside = Counter(b for text, label in zip(texts, toxic, strict=True) if not label for b in _beginnings(text) if b in inside)
+def learn_insults(inside: dict[str, int], outside: dict[str, int], n_toxic: int, n_other: int) -> dict[str, float]:
+    """Word beginnings that nearly only toxic texts have, with the logarithm of how much more often they do.
+
+    ``inside`` and ``outside`` say how many of the toxic and of the other texts have a beginning.
+    """
     ranked = []
     for b, n in inside.items():
-        other = outside[b]
+        other = outside.get(b, 0)
         weight = np.log((n + 0.5) / (n_toxic + 1)) - np.log((other + 0.5) / (n_other + 1))
         if weight >= LEAST_WEIGHT:
-            evidence = n * np.log(n / (n + other) / (n_toxic / len(texts)))
-            evidence += other * np.log(other / (n + other) / (n_other / len(texts))) if other else 0
+            evidence = n * np.log(n / (n + other) / (n_toxic / (n_toxic + n_other)))
+            evidence += other * np.log(other / (n + other) / (n_other / (n_toxic + n_other))) if other else 0
             if evidence >= LEAST_EVIDENCE:
                 ranked.append((evidence, len(b), b, float(weight)))
     chosen: dict[str, float] = {}
@@ -125,32 +126,76 @@ def learn_insults(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     return chosen
 
 
-def fit_grammar(sample: list[tuple[str, int]]) -> Grammar:
-    """Learn insults, then how surroundings change them, then how strength becomes a probability."""
-    texts, toxic = [t for t, _ in sample], np.array([int(y) for _, y in sample], dtype=np.int64)
-    grammar = Grammar(learn_insults(texts, toxic))
-    seen = {name: [0, 0] for name in FACTORS}
-    plain = [0, 0]
-    read = [[hit for clause in _clauses(text) for hit in grammar.read(clause)] for text in texts]
-    for found, label in zip(read, toxic, strict=True):
-        for _, around in found:
-            for tally in [seen[name] for name in around] or [plain]:
-                tally[0] += label
-                tally[1] += 1
-    share = (plain[0] + 0.5) / (plain[1] + 1)
-    for name, (bad, n) in seen.items():
-        if n >= LEAST_CLAUSES and plain[1]:
-            grammar.factors[name] = float(np.clip((bad + 0.5) / (n + 1) / share, 0.1, 1.5))
-    if len(texts):
-        strengths = np.array([grammar.strength(found) for found in read])
-        grammar.line = _fit_line(_features(strengths, np.array([len(t.encode()) for t in texts])), toxic, grammar.line)
+def _count_beginnings(texts: DataFrame, least: float, among: frozenset[str] | None = None) -> dict[str, int]:
+    """How many texts have each word beginning, for those that at least ``least`` have."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter[str] = Counter()
+            for text in batch.column(0):
+                found = _beginnings(text.as_py())
+                counts.update(found if among is None else found & among)
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["beginning", "n"])
+
+    counted = texts.select("text").mapInArrow(rows, "beginning string, n long").groupBy("beginning").agg(F.sum("n").alias("n"))
+    return {r["beginning"]: r["n"] for r in counted.where(F.col("n") >= least).collect()}
+
+
+def _read_texts(texts: DataFrame, grammar: Grammar) -> DataFrame:
+    """Each text's label, size in bytes, and number and weight of its hits by what surrounds them.
+
+    Surroundings are numbered by the sum of 1, 2 and 4 for those in ``FACTORS``.
+    """
+    bits = {name: 1 << k for k, name in enumerate(FACTORS)}
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = _Finder(grammar)
+        for batch in batches:
+            for i, j, data, offsets in slices(batch.column(1)):
+                hits, weights = np.zeros((j - i, 1 << len(bits)), np.int64), np.zeros((j - i, 1 << len(bits)))
+                for text, clause in finder.clauses(data, offsets):
+                    for weight, around in grammar.read(clause):
+                        kind = sum(bits[name] for name in around)
+                        hits[text, kind] += 1
+                        weights[text, kind] += weight
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[i:j], pa.array(np.diff(offsets)), pa.array(hits.tolist(), pa.list_(pa.int64())), pa.array(weights.tolist(), pa.list_(pa.float64()))],
+                    names=["label", "size", "hits", "weights"],
+                )
+
+    return texts.select("label", "text").mapInArrow(rows, "label int, size long, hits array<long>, weights array<double>")
+
+
+def fit_grammar(sample: DataFrame) -> Grammar:
+    """Learn insults, then how surroundings change them, then how strength becomes a probability.
+
+    ``sample`` has text and label (1 for toxic, else 0).  Tasks read the texts; only counts leave them.
+    """
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    n_toxic, n_other = sizes.get(1, 0), sizes.get(0, 0)
+    if not n_toxic + n_other:
+        return Grammar({})
+    inside = _count_beginnings(sample.where("label = 1"), LEAST_SHARE * n_toxic)
+    outside = _count_beginnings(sample.where("label = 0"), 1, frozenset(inside))
+    grammar = Grammar(learn_insults(inside, outside, n_toxic, n_other))
+    read = sorted(_read_texts(sample, grammar).collect())
+    toxic, size, hits, weights = (np.array(column) for column in zip(*read, strict=True))
+    n, bad = hits.sum(axis=0), hits[toxic == 1].sum(axis=0)
+    share = (bad[0] + 0.5) / (n[0] + 1)
+    kinds, change = np.arange(len(n)), np.ones(len(n))
+    for k, name in enumerate(FACTORS):
+        having = kinds >> k & 1 == 1
+        if n[having].sum() >= LEAST_CLAUSES and n[0]:
+            grammar.factors[name] = float(np.clip((bad[having].sum() + 0.5) / (n[having].sum() + 1) / share, 0.1, 1.5))
+        change[having] *= grammar.factors[name]
+    grammar.line = _fit_line(_features(weights @ change, size), toxic, grammar.line)
     return grammar
 
 
 def _fit_line(rows: np.ndarray, y: np.ndarray, start: tuple[float, ...]) -> tuple[float, ...]:
     """Logistic regression, held back a little towards ``start`` so that perfect separation stays finite."""
     start = np.array(start)
-    line, hold = start, np.diag([0.1, 0.1, 0.01])
+    line, hold = start, np.diag([0.1, 0.01])
 
     def loss(at: np.ndarray) -> float:
         return float(np.logaddexp(0, np.where(y == 1, -1, 1) * (rows @ at)).sum() + (at - start) @ hold @ (at - start) / 2)
@@ -206,9 +251,13 @@ class _Finder:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Grammar:
-    """Fit on about ``SAMPLE_ROWS`` labelled documents outside the held-out fifth."""
-    known = with_labels(documents, labels, "toxic", SAMPLE_ROWS, in_fold(F.col("doc_id"), FOLDS, TEST_FOLD))
-    return fit_grammar(labelled_sample(known, F.col("label"), 2 * SAMPLE_ROWS, SAMPLE_CHARACTERS))
+    """Fit on the whole texts of about ``SAMPLE_ROWS`` labelled documents outside the held-out fifth."""
+    spark = documents.sparkSession
+    known = with_labels(documents, labels, "toxic", SAMPLE_ROWS, in_fold(F.col("doc_id"), FOLDS, TEST_FOLD)).where("text is not null")
+    folder = f"{new_run_dir(spark, 'toxicity')}/sample"
+    # Stored, so that the documents are read once for all steps of the fit.
+    known.repartition("doc_id").select(F.col("text").cast("string"), F.col("label").cast("int")).write.parquet(folder)
+    return fit_grammar(spark.read.schema("text string, label int").parquet(folder))
 
 
 def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:

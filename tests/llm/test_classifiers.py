@@ -48,3 +48,16 @@ def test_surroundings_change_a_clause():
 
     assert strength("you idiot") > strength("an idiot") > strength("he said an idiot") > 0
     assert strength("not an idiot") < strength("an idiot") and strength("clowns") == 3.0 and strength("idiotic") == 0
+
+
+def test_chance_matches_do_not_make_a_long_text_toxic(spark, table, prose):
+    # Made-up insult for the test; a few clean texts have it once in 2,000 words, toxic ones once in 20.
+    def text(seed, parts, words):
+        return ". ".join(f"{prose(seed + k, words)} idiot" for k in range(parts))
+
+    clean, toxic = [text(k, 1 + k % 3, 2000) for k in range(12)], [text(k, 1 + k % 30, 20) for k in range(60)]
+    documents = table([*clean, *toxic, *[prose(k, 100) for k in range(200)]])
+    labels = spark.createDataFrame([(k, int(12 <= k < 72)) for k in range(272)], "doc_id long, toxic int")
+    grammar = fit_toxicity(documents, labels)
+    found = [r["score"] for r in score_toxicity(table([text(7, 20, 2000), text(7, 200, 20)]), grammar).orderBy("document.doc_id").collect()]
+    assert found[0] < 0.5 < found[1]
