@@ -10,9 +10,11 @@ beginnings that set labelled toxic texts apart from others.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +51,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE_END = np.zeros(256, dtype=bool)
 _CLAUSE_END[[ord(c) for c in ".!?;\n"]] = True
 _LETTER = np.zeros(256, dtype=bool)
-_LETTER[[c for c in range(256) if c >= 128 or chr(c).isalpha()]] = True
+_LETTER[[c for c in range(128) if chr(c).isalpha()]] = True
 
 
 @dataclass
@@ -213,6 +215,46 @@ def _fit_line(rows: np.ndarray, y: np.ndarray, start: tuple[float, ...]) -> tupl
     return tuple(line.tolist())
 
 
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point, whether words hold it, and its small letter (-1 if that has another size or depends on the word)."""
+    every = [chr(c) for c in range(sys.maxunicode + 1)]
+    letter, small = np.zeros(len(every), dtype=bool), np.arange(len(every))
+    for run in _WORD.finditer("".join(every)):
+        letter[run.start() : run.end()] = True
+    for c, character in enumerate(every):
+        if (lower := character.lower()) != character:
+            same = len(lower) == 1 and len(lower.encode()) == len(character.encode()) and character != "Σ"
+            small[c] = ord(lower) if same else -1
+    return letter, small
+
+
+def _read_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes in small letters, which of them belong to letters, and where characters stand whose small letter is not put in."""
+    lower = data.copy()
+    lower[(data >= 65) & (data <= 90)] += 32
+    letter, unsure = _LETTER[lower], [np.zeros(0, np.int64)]
+    letters, small = _characters()
+    for size, low, high in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0), (4, 0xF0, 0xF8)):
+        first = data[: max(len(data) - size + 1, 0)]
+        at = np.flatnonzero((first >= low) & (first < high))
+        code = data[at].astype(np.int64) - low
+        for k in range(1, size):
+            code = code << 6 | data[at + k] & 0x3F
+        code = np.minimum(code, sys.maxunicode)
+        for k in range(size):
+            letter[at + k] = letters[code]
+        changed = small[code] != code
+        at, code = at[changed], small[code[changed]]
+        unsure.append(at[code < 0])
+        at, code = at[code >= 0], code[code >= 0]
+        for k in range(size - 1, 0, -1):
+            lower[at + k] = 0x80 | code & 0x3F
+            code = code >> 6
+        lower[at] = low | code
+    return lower, letter, np.concatenate(unsure)
+
+
 class _Finder:
     """Finds the words that may carry weight in whole slices of text."""
 
@@ -227,18 +269,14 @@ class _Finder:
             self.by_size[size] = np.unique(ByteHashes(data).of(ends - size, ends))
 
     def clauses(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]]:
-        """(text, clause) for each clause in which a word begins like one of the grammar's."""
-        lower = data.copy()
-        lower[(data >= 65) & (data <= 90)] += 32
-        accented = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)) + 1
-        lower[accented] += 32
-        letter = _LETTER[lower]
+        """(text, clause) for each clause in which a word begins, or may begin, like one of the grammar's."""
+        lower, letter, unsure = _read_characters(data)
         begins = letter.copy()
         begins[1:] &= ~letter[:-1]
         first = offsets[:-1][offsets[:-1] < len(data)]
         begins[first] = letter[first]
         begins, hashes = np.flatnonzero(begins), ByteHashes(lower)
-        hits = [np.zeros(0, np.int64)]
+        hits = [unsure]
         for size, keys in self.by_size.items():
             fits = begins[begins + size <= len(data)]
             found = hashes.of(fits, fits + size)

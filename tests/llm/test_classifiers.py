@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +64,16 @@ def test_chance_matches_do_not_make_a_long_text_toxic(spark, table, prose):
     grammar = fit_toxicity(documents, labels)
     found = [r["score"] for r in score_toxicity(table([text(7, 20, 2000), text(7, 200, 20)]), grammar).orderBy("document.doc_id").collect()]
     assert found[0] < 0.5 < found[1]
+
+
+def test_scoring_finds_insults_after_any_mark(table):
+    # Made-up insults for the test.
+    grammar = Grammar({"idiot ": 4.0, "clow": 3.0, "élan": 2.0, "дура": 5.0, "kauz": 2.5, "ὀδυσ": 3.5})
+    words = ["idiot", "Clowns", "ÉLAN", "Дурак", "\u212aauz", "ὈΔΥΣ", "plain", "tuer"]
+    marks = ["“", "¡", "«", "—", "\u00a0", "…", "„", "😀", "٣", "e\u0301", "é", "x", "3", "_", "'", "İ", ""]
+    texts = [f"Some text. {mark}{word}, you. More" for mark in marks for word in words]
+    texts += ["".join(texts), "idiot"]
+    read = [grammar.strength([hit for clause in re.split(r"[.!?;\n]", text) for hit in grammar.read(clause)]) for text in texts]
+    want = grammar.probability(np.array(read), np.array([len(text.encode()) for text in texts]))
+    found = {r["document"]["doc_id"]: r["score"] for r in score_toxicity(table(texts), grammar).collect()}
+    assert [found[k] for k in range(len(texts))] == pytest.approx(want.tolist())
