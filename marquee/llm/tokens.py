@@ -3,13 +3,15 @@
 Tokenizers of this kind never merge across the start of white space, so a text's
 ids are the ids of its words in a row.  A worker keeps the ids of the words it has
 met (up to ``MOST_WORDS``, then starts afresh) and looks up whole slices of text
-at once; only new words reach the ``tokenizers`` library.
+at once; only new words reach the ``tokenizers`` library.  Texts that spell a token
+added to the vocabulary, such as an end mark, go to the library whole and get its id.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +52,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             layout = json.load(f)
         split = layout.get("pre_tokenizer") or {}
@@ -58,6 +59,10 @@ class WordEncoder:
         drops_space = any(s["type"] == "Split" and s.get("behavior") == "Removed" and s.get("invert") for s in steps)
         byte_level = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
         self.unit = "word" if drops_space else "spaced" if byte_level and not layout.get("normalizer") else "text"
+        added = layout.get("added_tokens") or []
+        if layout.get("normalizer") and any(t["normalized"] for t in added):
+            self.unit = "text"
+        self.added = re.compile(b"|".join(re.escape(t["content"].encode()) for t in added)) if added else None
         self._clear()
 
     def _clear(self) -> None:
@@ -71,16 +76,29 @@ class WordEncoder:
         """(first text, end text, ids, offsets into them) for runs of texts; null counts as empty."""
         for i, j, data, offsets in slices(texts):
             if self.unit == "text" or self.unit == "spaced" and self._has_wide_space(data):
-                yield i, j, *self._whole([bytes(data[a:b]).decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
-            else:
-                yield i, j, *self._by_words(data, offsets)
+                yield i, j, *self._whole(data, offsets)
+                continue
+            whole = self._has_added(data, offsets)
+            edges = [0, *(np.flatnonzero(whole[1:] != whole[:-1]) + 1).tolist(), j - i]
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                encode = self._whole if whole[a] else self._by_words
+                yield i + a, i + b, *encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
 
     @staticmethod
     def _has_wide_space(data: np.ndarray) -> bool:
         raw = data.tobytes()
         return any(s in raw for s in _WIDE_SPACES)
 
-    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _has_added(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which texts may hold an added token; one that only arises across two texts counts for the first."""
+        found = np.zeros(len(offsets) - 1, dtype=bool)
+        if self.added:
+            at = [m.start() for m in self.added.finditer(data.tobytes())]
+            found[np.searchsorted(offsets, at, side="right") - 1] = True
+        return found
+
+    def _whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [bytes(data[a:b]).decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         found = [e.ids for e in self.library.encode_batch(texts, add_special_tokens=False)]
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
         return np.array([x for ids in found for x in ids], dtype=np.uint32), offsets

@@ -18,14 +18,13 @@ from marquee.llm.tokens import tokenizer_path
 from marquee.session import new_run_dir
 
 # Made-up odd texts: empty, white space of all kinds, a vocabulary's own mark, characters that are no piece.
-ODD = [None, "", "  ", "\n\t a b 　c\r\n", "▁x ▁▁y", "é́ ΣΑΣ İx", "<|endoftext|> a", "it's 12,5 !!!", "😀" * 30, "a" * 5000]
+ODD = [None, "", "  ", "\n\t a b 　c\r\n", "▁x ▁▁y", "é́ ΣΑΣ İx", "<|endoftext|> a", "b<|startoftext|>c <|endoftext|>", "<|endo", "ftext|>", "it's 12,5 !!!", "😀" * 30, "a" * 5000]
 
 
 def library_ids(name, texts):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer_path(name))
-    library.encode_special_tokens = True
     return [np.array([*e.ids, 2], "<u4") for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
