@@ -1,13 +1,13 @@
 """Removes passages that occur more than once in a corpus, down to single words.
 
-Every document is parsed relative to all the others.  The windows of a text that
+Repeats are found by counting hashes of blocks, not by parsing texts.  The windows of a text that
 share their smallest eight-word hash form a block; the same passage is cut into the
 same blocks wherever it stands.  Counting blocks by that hash tells three cases
 apart for the whole corpus at once:
 
 * the hash occurs once: none of the block's windows occurs elsewhere;
-* all its blocks are alike: the block continues a factor copied from a reference;
-* its blocks differ: a factor begins or ends here, and each window of the block is
+* all its blocks are alike: every window of the block is repeated;
+* its blocks differ: a repeated passage may begin or end here, and each window of the block is
   checked on its own against those of the other blocks.
 
 Only boundary windows are ever compared one by one, so a passage shared by very
