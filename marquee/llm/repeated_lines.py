@@ -213,6 +213,8 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = BOILERPLATE_D
     filter_bits = spark.sparkContext.broadcast(repeat_filter(keyed))
     suspects = keyed.select("row", "id", "text").mapInArrow(_suspect_rows(filter_bits), "row long, doc_id long, line long").checkpoint(eager=True)
     repeated = suspects.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= min_documents)
+    # Apart from the count, so that the join can split the lines that very many documents have.
+    repeated = repeated.checkpoint(eager=True)
     opens = F.lit(keep_first) & F.col("doc_id").eqNullSafe(F.col("first"))
     lost = (
         suspects.join(repeated, "line")
