@@ -6,19 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def paired_blocks(rows: DataFrame, keys: list[str], spread: str, block_rows: int) -> DataFrame:
+def paired_blocks(rows: DataFrame, keys: list[str], spread: str, block_rows: int, weight: Column | None = None) -> DataFrame:
     """Deal out every group so that any two of its rows meet in a task with about two blocks of rows.
 
     A group of up to ``block_rows`` rows stays whole.  A larger one is cut by the
     hash of column ``spread`` into blocks, and each pair of blocks becomes a group
     of its own: columns ``low`` and ``high`` name the pair, ``block`` the row's own.
+    A row counts as ``weight`` rows, or as one.
     Sizes are counted before the shuffle, so no task ever holds a whole large group.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > block_rows)
+    sizes = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("n")).where(F.col("n") > block_rows)
     sizes = sizes.select(*keys, F.ceil(F.col("n") / block_rows).cast("int").alias("blocks"))
     dealt = (
         rows.join(sizes, keys, "left")

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ BANDS, BAND_ROWS = 24, 5
 COORDINATES = BANDS * BAND_ROWS
 #: Each band takes its hub by one of these orders, so that texts meet several hubs.
 ORDERS = 4
-BLOCK_ROWS = 500
+BLOCK_ROWS = 250
+#: Texts are compared in blocks of about so many characters; a long one counts as several.
+BLOCK_CHARACTERS = 1 << 20
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -123,8 +126,10 @@ def _lists(values: np.ndarray) -> pa.Array:
 def _similar_rows(width: int, similarity: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
+            characters = np.cumsum(sum(pc.fill_null(pc.utf8_length(batch.column(c)), 0).to_numpy(zero_copy_only=False) for c in (2, 3)))
+            block = np.maximum(characters // BLOCK_CHARACTERS, np.arange(len(batch)) // BLOCK_ROWS)
+            for some in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(block)) + 1) if len(batch) else []:
+                part = batch.slice(some[0], len(some))
                 pair, element = [], []
                 for column in (2, 3):
                     for i, _, data, offsets in slices(part.column(column)):
@@ -221,7 +226,8 @@ def near_copies(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: fl
     mixed = known.groupBy("band").agg(F.min("known").alias("first"), F.max("known").alias("last")).where("first <> last")
     unsettled = known.join(mixed, "band").select("band", "node").join(chosen, "node")
     keys = ["band", "low", "high"]
-    dealt = paired_blocks(unsettled, ["band"], "node", BLOCK_ROWS).select(*keys, "node", "text")
+    weight = 1 + F.floor(F.length("text") * BLOCK_ROWS / BLOCK_CHARACTERS)
+    dealt = paired_blocks(unsettled, ["band"], "node", BLOCK_ROWS, weight).select(*keys, "node", "text")
     ordered = dealt.repartition(*keys).sortWithinPartitions(*keys)
     more = ordered.mapInArrow(_linked_rows(width, similarity), "a long, b long").where("a <> b")
     return link_components(links.union(more)).select("node", F.col("component").alias("class"))

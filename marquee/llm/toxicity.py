@@ -218,11 +218,10 @@ def _fit_line(rows: np.ndarray, y: np.ndarray, start: tuple[float, ...]) -> tupl
 @cache
 def _characters() -> tuple[np.ndarray, np.ndarray]:
     """For each code point, whether words hold it, and its small letter (-1 if that has another size or depends on the word)."""
-    every = [chr(c) for c in range(sys.maxunicode + 1)]
-    letter, small = np.zeros(len(every), dtype=bool), np.arange(len(every))
-    for run in _WORD.finditer("".join(every)):
-        letter[run.start() : run.end()] = True
-    for c, character in enumerate(every):
+    letter, small = np.zeros(sys.maxunicode + 1, dtype=bool), np.arange(sys.maxunicode + 1, dtype=np.int32)
+    for c in range(sys.maxunicode + 1):
+        character = chr(c)
+        letter[c] = _WORD.match(character) is not None
         if (lower := character.lower()) != character:
             same = len(lower) == 1 and len(lower.encode()) == len(character.encode()) and character != "Σ"
             small[c] = ord(lower) if same else -1

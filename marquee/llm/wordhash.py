@@ -2,8 +2,8 @@
 
 A word is a maximal run of bytes other than ASCII white space (0x09-0x0D, 0x20),
 which is the same as splitting the decoded text there, since UTF-8 never uses
-those bytes inside a longer character.  Texts are handled in slices of a few
-megabytes so that temporary arrays stay small whatever the batch holds.
+those bytes inside a longer character.  Texts are handled in slices of half a
+megabyte so that temporary arrays stay small whatever the batch holds.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
-SLICE_TEXTS = 1024
+SLICE_BYTES = 1 << 19
+SLICE_TEXTS = 256
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
