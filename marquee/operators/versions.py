@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from marquee.functions.parsing import parse_timestamp
 
 VERSION_TIME = "_version_ts"
+#: Ends the time in which the last version of a key is current.
+FOREVER = "9999-12-31"
 
 
 def version_order(df: DataFrame, time_col: Column | None = None) -> list[Column]:
@@ -49,3 +51,19 @@ def latest_per_key(
     for k in keys:
         kept = kept.filter(F.col(k).isNotNull())
     return kept.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def known_versions(df: DataFrame, key: str) -> DataFrame:
+    """The versions of each non-null key that were ever current, with the time each was.
+
+    Seen at time t, when only rows landed before t exist, the current version is the one
+    with ``known_from`` < t <= ``known_until``; the last has no end but year 9999.  One
+    sort by key and landing answers any number of such times.
+    """
+    by_key = Window.partitionBy(key)
+    placed = df.filter(F.col(key).isNotNull()).withColumn("_place", F.row_number().over(by_key.orderBy(*version_order(df))))
+    so_far = by_key.orderBy("landed_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    current = placed.withColumn("_best", F.min("_place").over(so_far)).filter("_place = _best")
+    until = F.lead("landed_at").over(by_key.orderBy("landed_at"))
+    known = {"known_from": F.col("landed_at"), "known_until": F.coalesce(until, F.lit(FOREVER).cast("timestamp"))}
+    return current.withColumns(known).drop("_place", "_best")

@@ -3,7 +3,8 @@
 A result is written to a fresh folder, then the table is pointed at it
 (created on first publish), so readers see either the previous or the new
 content, never a mix.  The description and the ``quality``/``domain`` tags
-are applied again after every publish.
+are applied again after every publish.  Each deployment has a database of its
+own, so that a trial run never moves the tables others read.
 """
 
 from __future__ import annotations
@@ -29,15 +30,20 @@ DESCRIPTIONS = {
 }
 
 
-def ensure_database(spark: SparkSession, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION '{location}'")
+def ensure_database(spark: SparkSession, location: str, database: str = DATABASE) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, layer: str, tables_root: str) -> str:
-    """Write ``df`` to a new folder and switch table ``marquee.<name>`` to it."""
+def store(df: DataFrame, name: str, tables_root: str) -> str:
+    """Write ``df`` to a new folder, which no reader sees before ``switch``."""
     location = f"{tables_root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
-    table = f"{DATABASE}.{name}"
+    return location
+
+
+def switch(spark: SparkSession, name: str, layer: str, location: str, database: str = DATABASE) -> None:
+    """Point table ``<database>.<name>`` at a stored folder."""
+    table = f"{database}.{name}"
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
@@ -46,12 +52,11 @@ def publish(spark: SparkSession, df: DataFrame, name: str, layer: str, tables_ro
     comment, domain = DESCRIPTIONS.get(name, (name.replace("_", " "), layer))
     spark.sql(f"COMMENT ON TABLE {table} IS '{comment}'")
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('quality' = '{layer}', 'domain' = '{domain}')")
-    return location
 
 
-def table_facts(spark: SparkSession, name: str) -> tuple[str, str | None, bool]:
+def table_facts(spark: SparkSession, name: str, database: str = DATABASE) -> tuple[str, str | None, bool]:
     """(name, quality tag, has a non-empty description) of a published table."""
-    table = f"{DATABASE}.{name}"
+    table = f"{database}.{name}"
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     desc = spark.catalog.getTable(table).description
     return name, props.get("quality"), bool(desc and desc.strip())

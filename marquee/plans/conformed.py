@@ -61,15 +61,16 @@ class Conformed:
 
 
 class StoredTables:
-    """The silver tables that the last refresh published, for jobs that need not rebuild them."""
+    """The silver tables that a deployment's last refresh published, for jobs that need not rebuild them."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
+        self.database = database
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in ("theaters", "movies", "customers", "payments", "shows", "bookings"):
             raise AttributeError(name)
-        return self.spark.table(f"marquee.silver_{name}")
+        return self.spark.table(f"{self.database}.silver_{name}")
 
 
 def conformed(spark: SparkSession, source: str | Conformed | StoredTables) -> Conformed | StoredTables:

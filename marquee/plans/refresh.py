@@ -2,10 +2,11 @@
 
 An incremental refresh ingests only landing files the checkpoints have not
 seen, then rebuilds every silver and gold table from the bronze tables and
-publishes each as a catalog table (new folder, then switch).  Each silver
-table is read back from its published folder before the next wave uses it,
-which keeps plans short and lets a failed refresh leave the previous tables
-readable.  A full refresh starts bronze afresh: a new progress record and new
+writes each to a new folder.  Each silver table is read back from its folder
+before the next wave uses it, which keeps plans short.  Only when all are
+written do the catalog tables switch to them, so a failed refresh leaves the
+previous tables as they were, and new silver never stands beside old gold for
+longer than the switch takes.  A full refresh starts bronze afresh: a new progress record and new
 bronze folders together, so bronze never holds a file's rows twice.
 
 Rule counts are gathered while the tables are written: bronze counts come
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from marquee.operators.quality import REPORT_SCHEMA, QualityLedger
 from marquee.plans import gold as gd
 from marquee.plans import silver as sv
-from marquee.plans.catalog import ensure_database, publish, table_facts
+from marquee.plans.catalog import ensure_database, store, switch, table_facts
 from marquee.schemas import FEEDS, GOLD_RULES
 from marquee.session import configure, new_run_dir
 from marquee.sources.feeds import bronze_batch, bronze_ledgered, read_feed
@@ -44,21 +45,24 @@ GOLD_ORDER = list(GOLD_RULES)
 
 @dataclass
 class Lakehouse:
-    """Folders of one deployment: landing files, ingestion state and published tables."""
+    """One deployment: folders of landing files, ingestion state and published tables, and its database."""
 
     spark: SparkSession
     landing_root: str
     store_root: str
     tables_root: str
+    database: str
 
     def paths(self, entity: str) -> IngestPaths:
         return IngestPaths(self.landing_root, self.store_root, entity)
 
 
 def new_lakehouse(spark: SparkSession, name: str) -> Lakehouse:
+    """A deployment with folders and a database that nothing else uses."""
     root = new_run_dir(spark, name)
-    ensure_database(spark, f"{root}/catalog")
-    return Lakehouse(spark, f"{root}/landing", f"{root}/state", f"{root}/tables")
+    database = f"marquee_{root.rpartition('-')[2]}"
+    ensure_database(spark, f"{root}/catalog", database)
+    return Lakehouse(spark, f"{root}/landing", f"{root}/state", f"{root}/tables", database)
 
 
 def land_feeds(
@@ -105,16 +109,14 @@ def bronze_rule_rows(lake: Lakehouse) -> list[tuple]:
     return rows
 
 
-def publish_conformed(
-    spark: SparkSession, bronze: dict[str, DataFrame], tables_root: str, ledger: QualityLedger
-) -> dict[str, DataFrame]:
-    """Build, publish and read back the six silver tables, then the five gold tables."""
-    published: dict[str, DataFrame] = {}
+def publish_conformed(lake: Lakehouse, bronze: dict[str, DataFrame], ledger: QualityLedger) -> dict[str, DataFrame]:
+    """Build and read back the six silver tables, then the five gold tables, and publish all of them at the end."""
+    spark = lake.spark
+    stored: dict[str, tuple[str, str]] = {}
 
     def put(name: str, df: DataFrame, layer: str) -> DataFrame:
-        publish(spark, df, name, layer, tables_root)
-        published[name] = spark.table(f"marquee.{name}")
-        return published[name]
+        stored[name] = layer, store(df, name, lake.tables_root)
+        return spark.read.schema(df.schema).parquet(stored[name][1])
 
     theaters = put("silver_theaters", sv.silver_theaters(bronze["theaters"], ledger), "silver")
     movies = put("silver_movies", sv.silver_movies(bronze["movies"], ledger), "silver")
@@ -126,7 +128,9 @@ def publish_conformed(
     )
     for name, df in gd.gold_tables(shows, bookings).items():
         put(name, ledger.expect_warn(df, name, [GOLD_RULES[name]]), "gold")
-    return published
+    for name, (layer, location) in stored.items():
+        switch(spark, name, layer, location, lake.database)
+    return {name: spark.table(f"{lake.database}.{name}") for name in stored}
 
 
 def row_counts(spark: SparkSession, tables: dict[str, tuple[str, DataFrame]]) -> DataFrame:
@@ -145,7 +149,7 @@ def refresh(lake: Lakehouse, files_per_batch: int = 256) -> tuple[DataFrame, Dat
     spark = configure(lake.spark)
     bronze = ingest_all(lake, files_per_batch)
     ledger = QualityLedger()
-    published = publish_conformed(spark, bronze, lake.tables_root, ledger)
+    published = publish_conformed(lake, bronze, ledger)
     tables = {f"bronze_{e}": ("bronze", df) for e, df in bronze.items()}
     tables.update({n: ("silver" if n.startswith("silver") else "gold", df) for n, df in published.items()})
     drop_rows = bronze_rule_rows(lake) + [r for r in ledger.rows() if r[2] == "drop"]
@@ -154,11 +158,10 @@ def refresh(lake: Lakehouse, files_per_batch: int = 256) -> tuple[DataFrame, Dat
         [(r[0], r[1], r[3] + r[4], r[4]) for r in ledger.rows() if r[2] == "warn"],
         "dataset string, rule string, rows_checked bigint, violations bigint",
     )
-    publish(spark, report, "quality_rule_report", "quality", lake.tables_root)
-    publish(spark, warnings, "gold_expectation_warnings", "quality", lake.tables_root)
-    return row_counts(spark, tables), spark.table("marquee.quality_rule_report"), spark.table(
-        "marquee.gold_expectation_warnings"
-    )
+    reports = {"quality_rule_report": report, "gold_expectation_warnings": warnings}
+    for name, df in reports.items():
+        switch(spark, name, "quality", store(df, name, lake.tables_root), lake.database)
+    return row_counts(spark, tables), *(spark.table(f"{lake.database}.{name}") for name in reports)
 
 
 def rebuild(lake: Lakehouse, landing_root: str | None = None) -> tuple[Lakehouse, DataFrame]:
@@ -213,7 +216,7 @@ def quality_rule_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     lake = new_lakehouse(spark, "quality")
     ledger = QualityLedger()
     bronze = {spec.entity: bronze_ledgered(spark, feeds_dir, spec.entity, ledger) for spec in FEEDS}
-    publish_conformed(spark, bronze, lake.tables_root, ledger)
+    publish_conformed(lake, bronze, ledger)
     return spark.createDataFrame([r for r in ledger.rows() if r[2] == "drop"], REPORT_SCHEMA)
 
 
@@ -221,8 +224,8 @@ def materialize_view(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Publish the silver and gold tables and report their tags, description and rows."""
     lake = new_lakehouse(spark, "publish")
     bronze = {spec.entity: bronze_batch(spark, feeds_dir, spec.entity) for spec in FEEDS}
-    published = publish_conformed(spark, bronze, lake.tables_root, QualityLedger())
-    facts = [table_facts(spark, n) for n in SILVER_ORDER + GOLD_ORDER]
+    published = publish_conformed(lake, bronze, QualityLedger())
+    facts = [table_facts(spark, n, lake.database) for n in SILVER_ORDER + GOLD_ORDER]
     meta = spark.createDataFrame(facts, "dataset string, quality string, has_comment boolean")
     counts = row_counts(spark, {n: ("", published[n]) for n in SILVER_ORDER + GOLD_ORDER}).drop("layer")
     return meta.join(counts, "dataset").select("dataset", "quality", "has_comment", "rows")

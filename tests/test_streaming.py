@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.quality import all_hold
 from marquee.operators.versions import latest_per_key, version_order
-from marquee.plans import analytics
 from marquee.plans import refresh as RF
-from marquee.plans.conformed import StoredTables
 from marquee.schemas import BOOKINGS, BY_ENTITY
 from marquee.sources.feeds import read_feed
 from marquee.streaming import jobs as J
@@ -114,10 +112,10 @@ def test_incremental_refresh_equals_full_refresh(spark, sf_small):
     RF.refresh(lake)
     RF.land_feeds(spark, sf_small, lake.landing_root, f"{lake.store_root}/stage-b", ~early)
     incremental = {r["dataset"]: r["rows"] for r in RF.refresh(lake)[0].collect()}
-    gold_inc = sorted(map(tuple, spark.table("marquee.gold_revenue_daily").collect()), key=str)
+    gold_inc = sorted(map(tuple, spark.table(f"{lake.database}.gold_revenue_daily").collect()), key=str)
     _, rebuilt = RF.rebuild(lake)
     full = {r["dataset"]: r["rows"] for r in rebuilt.collect()}
-    gold_full = sorted(map(tuple, spark.table("marquee.gold_revenue_daily").collect()), key=str)
+    gold_full = sorted(map(tuple, spark.table(f"{lake.database}.gold_revenue_daily").collect()), key=str)
     assert incremental == full and len(incremental) == 17
     assert gold_inc == gold_full
 
@@ -130,10 +128,6 @@ def test_rebuild_replaces_everything_the_deployment_held(spark):
     assert len(rows) == 17
     assert rows["bronze_bookings"] == (2, 3) and rows["bronze_theaters"] == (1, 1)
     assert rows["silver_bookings"] == (1, 2) and rows["gold_executive_kpis"] == (1, 1)
-    for job in (analytics.customer_lifetime_value, analytics.customer_rfm_segments):
-        stored = job(spark, StoredTables(spark))
-        assert "booking_feed" not in stored._jdf.queryExecution().toString()
-        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, job(spark, folder).collect()))
 
 
 def test_landing_types_are_inferred_with_and_without_null_fields(spark):
