@@ -16,7 +16,7 @@ gold warning counts from ``observe`` on the written plans.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,16 +45,20 @@ GOLD_ORDER = list(GOLD_RULES)
 
 @dataclass
 class Lakehouse:
-    """One deployment: folders of landing files, ingestion state and published tables, and its database."""
+    """One deployment: folders of landing files, ingestion state and published tables, and its database.
+
+    ``moved`` names the landing and state folders of feeds that have left the common ones.
+    """
 
     spark: SparkSession
     landing_root: str
     store_root: str
     tables_root: str
     database: str
+    moved: dict[str, tuple[str, str]] = field(default_factory=dict)
 
     def paths(self, entity: str) -> IngestPaths:
-        return IngestPaths(self.landing_root, self.store_root, entity)
+        return IngestPaths(*self.moved.get(entity, (self.landing_root, self.store_root)), entity)
 
 
 def new_lakehouse(spark: SparkSession, name: str) -> Lakehouse:
@@ -172,7 +176,9 @@ def rebuild(lake: Lakehouse, landing_root: str | None = None) -> tuple[Lakehouse
     Silver and gold keep their names and stay readable until each is replaced.  The
     earlier state is left in place; keep the returned deployment for later refreshes.
     """
-    fresh = replace(lake, landing_root=landing_root or lake.landing_root, store_root=new_run_dir(lake.spark, "state"))
+    state = new_run_dir(lake.spark, "state")
+    moved = {} if landing_root else {e: (landing, state) for e, (landing, _) in lake.moved.items()}
+    fresh = replace(lake, landing_root=landing_root or lake.landing_root, store_root=state, moved=moved)
     return fresh, refresh(fresh)[0]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from marquee.schemas import BY_ENTITY, FEEDS, LINEAGE_FIELDS
+from marquee.schemas import FEEDS, LINEAGE_FIELDS
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,10 +68,9 @@ def write_landing_files(
     ``landed_at`` as its modification time.  Only the per-file manifest (one
     row per landing file) reaches the driver.
     """
-    spec = BY_ENTITY[entity]
     staged = f"{staging_dir.rstrip('/')}/{entity}"
     (
-        feed.select("source_file", *spec.columns)
+        feed.drop("landed_at")
         .repartition(F.col("source_file"))
         .write.mode("errorifexists")
         .partitionBy("source_file")

@@ -151,9 +151,26 @@ def evolve_schema(spark: SparkSession, paths: IngestPaths, initial: StructType)
     return wider
 
 
+def _with_arrival(raw: DataFrame, spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
+    """Landing rows with their file's relative path and arrival time."""
+    prefix = qualified(spark, paths.landing) + "/"
+    path = F.col("_metadata.file_path")
+    return raw.select(
+        *[F.col(f.name) for f in schema.fields],
+        F.substring(path, len(prefix) + 1, 1 << 20).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        path.alias("_source_file"),
+    )
+
+
+def read_landed(spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
+    """All rows of the landing files now present, as ``landing_stream`` would deliver them."""
+    raw = spark.read.schema(schema).option("recursiveFileLookup", "true").json(paths.landing)
+    return _with_arrival(raw, spark, paths, schema)
+
+
 def landing_stream(spark: SparkSession, paths: IngestPaths, schema: StructType, files_per_batch: int) -> DataFrame:
     """Stream of landing rows with their file's relative path and arrival time."""
-    prefix = qualified(spark, paths.landing) + "/"
     raw = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -162,13 +179,7 @@ def landing_stream(spark: SparkSession, paths: IngestPaths, schema: StructType,
         .option("mode", "PERMISSIVE")
         .json(paths.landing)
     )
-    path = F.col("_metadata.file_path")
-    return raw.select(
-        *[F.col(f.name) for f in schema.fields],
-        F.substring(path, len(prefix) + 1, 1 << 20).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        path.alias("_source_file"),
-    )
+    return _with_arrival(raw, spark, paths, schema)
 
 
 def _batch_writer(spec: FeedSpec, paths: IngestPaths):
