@@ -181,8 +181,8 @@ def customer_booking_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
 TRACKED = ["email", "phone", "city", "loyalty_tier"]
 
 
-def customer_history(bronze_customers: DataFrame) -> DataFrame:
-    """Type-2 history of tracked customer attributes from every delivered version."""
+def customer_versions(bronze_customers: DataFrame) -> DataFrame:
+    """One version per customer and parsed update time ``_ts``, the one that landed last, with a small-letter email."""
     v = (
         bronze_customers.filter(F.col("customer_id").isNotNull())
         .withColumn("_ts", parse_timestamp("updated_at"))
@@ -194,7 +194,12 @@ def customer_history(bronze_customers: DataFrame) -> DataFrame:
         F.col("source_file").desc_nulls_last(),
         *[F.col(c).desc_nulls_last() for c in payload],
     ]
-    v = latest_per_key(v, ["customer_id", "_ts"], order).withColumn("email", F.lower("email"))
+    return latest_per_key(v, ["customer_id", "_ts"], order).withColumn("email", F.lower("email"))
+
+
+def customer_history(bronze_customers: DataFrame) -> DataFrame:
+    """Type-2 history of tracked customer attributes from every delivered version."""
+    v = customer_versions(bronze_customers)
     w = Window.partitionBy("customer_id").orderBy("_ts")
     changed = F.lit(False)
     for c in TRACKED:
@@ -210,10 +215,6 @@ def customer_history(bronze_customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_scd2_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return customer_history(conformed(spark, feeds_dir).bronze("customers"))
-
-
 def pii_masked_customer_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Current customers without names, with masked email and the phone's last four digits."""
     c = conformed(spark, feeds_dir).customers

@@ -74,6 +74,10 @@ class IngestPaths:
     def checkpoint(self) -> str:
         return f"{self.store_root}/checkpoints/{self.entity}"
 
+    @property
+    def history(self) -> str:
+        return f"{self.store_root}/history/{self.entity}"
+
     @property
     def schema_file(self) -> str:
         return f"{self.store_root}/schemas/{self.entity}.json"
