@@ -10,6 +10,9 @@ earlier files of the same batch.
 
 Batch outputs are written under ``batch_id=N`` folders; a replayed batch
 whose outputs are committed is skipped, so restarts never count a row twice.
+
+What later rows can still change is kept as open state: one folder for each
+batch, read by the next one.  It holds no more than the allowance spans.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from marquee.sources.landing import _fs
 from marquee.streaming.ingest import _exists
 
 MAXIMA_SCHEMA = StructType(
@@ -53,8 +57,12 @@ def keep_on_time(
         if _exists(spark, maxima_root)
         else spark.createDataFrame([], MAXIMA_SCHEMA)
     )
-    files = earlier.unionByName(here)
-    # One row per landing file seen so far: a small table whatever the data size.
+    # Files from before this batch count through their maximum alone; the others are few.
+    here = here.checkpoint(eager=True)
+    begins = F.lit(here.agg(F.min("landed_at")).first()[0])
+    past = earlier.where(F.col("landed_at") < begins).agg(F.max("max_event_us").alias("max_event_us"))
+    past = past.select(F.lit(None).cast("string").alias("source_file"), F.timestamp_micros(F.lit(0)).alias("landed_at"), "max_event_us")
+    files = past.union(earlier.where(F.col("landed_at") >= begins)).union(here)
     w = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
     thresholds = files.select(
         "source_file", (F.max("max_event_us").over(w) - F.lit(allowance_us)).alias("_min_us")
@@ -119,3 +127,70 @@ def read_output(
     if before_batch is not None:
         df = df.filter(F.col("batch_id") < before_batch)
     return df.drop("batch_id")
+
+
+class OpenState:
+    """Rows that later batches can still change, stored anew by every batch."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.root, self.schema = spark, root, schema
+        self._written: list[str] = []
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """What the last batch left open, or the last one before batch ``before``."""
+        fs, path = _fs(self.spark, self.root)
+        names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+        done = [int(n.partition("=")[2]) for n in names if committed(self.spark, f"{self.root}/{n}")]
+        last = max((n for n in done if before is None or n < before), default=None)
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={last}")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        folder = f"{self.root}/batch_id={batch_id}"
+        rows.select(self.schema.names).write.mode("overwrite").parquet(folder)
+        self._written.append(folder)
+        # The one before may be read again if this batch is replayed; earlier ones written here are done with.
+        if len(self._written) > 2:
+            fs, path = _fs(self.spark, self._written.pop(0))
+            fs.delete(path, True)
+
+
+def latest_event_us(spark: SparkSession, maxima_root: str) -> int:
+    """An event time, in microseconds, that files still to come are judged against or a later one."""
+    files = spark.read.schema(MAXIMA_SCHEMA).parquet(maxima_root)
+    newest = files.agg(F.max("landed_at")).first()[0]
+    # Another file may land at the same time as the newest one, which then does not count for it.
+    latest = files.where(F.col("landed_at") < F.lit(newest)).agg(F.max("max_event_us")).first()[0] if newest else None
+    return -(1 << 62) if latest is None else latest
+
+
+def closing_writer(
+    spark: SparkSession, state_root: str, event_col: str, allowance_us: int, schema: StructType, fold: Callable[[DataFrame, DataFrame], DataFrame], end_col: str
+):
+    """A ``foreachBatch`` function that emits each row of ``fold`` once, when no later row can change it.
+
+    ``fold`` joins a batch's on-time rows to those still open, both ending at ``end_col``.
+    A row closes when its end lies before every on-time event to come.
+    """
+    still_open = OpenState(spark, f"{state_root}/open", schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        closed = f"{state_root}/closed/batch_id={batch_id}"
+        if committed(spark, closed, f"{still_open.root}/batch_id={batch_id}"):
+            return
+        rows = batch.filter(F.col(event_col).isNotNull()).persist()
+        on_time = keep_on_time(spark, rows, event_col, allowance_us, f"{state_root}/maxima", batch_id)
+        folded = fold(on_time, still_open.read(before=batch_id)).select(schema.names).persist()
+        over = F.unix_micros(end_col) <= latest_event_us(spark, f"{state_root}/maxima") - allowance_us
+        folded.filter(over).write.mode("overwrite").parquet(closed)
+        still_open.write(folded.filter(~over), batch_id)
+        folded.unpersist()
+        rows.unpersist()
+
+    return write
+
+
+def closed_and_open(spark: SparkSession, state_root: str, schema: StructType) -> DataFrame:
+    """All rows emitted so far, and those still open when the input ended."""
+    return read_output(spark, state_root, "closed", schema).union(OpenState(spark, f"{state_root}/open", schema).read())

@@ -3,10 +3,9 @@ deduplication, sessions and a bounded booking-payment join.
 
 Each job lands the feed tables as files, reads them with a file stream in
 arrival order and, per micro-batch, drops late rows (see
-``marquee.streaming.lateness``) and writes its per-batch output.  The final
-table folds the per-batch outputs: window totals are sums of per-batch
-partial totals, sessions are ``session_window`` groups of the accepted
-events.  State read by a batch is limited to the lateness allowance.
+``marquee.streaming.lateness``) and writes its per-batch output.  Hours and
+sessions are emitted once, when they are complete, and pairs when their second
+half arrives.  State read by a batch is limited to the lateness allowance.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ from marquee.session import configure
 from marquee.sources.feeds import read_feed
 from marquee.sources.landing import write_landing_files
 from marquee.streaming.ingest import landing_stream
-from marquee.streaming.lateness import lateness_writer, read_output
+from marquee.streaming.lateness import OpenState, closed_and_open, closing_writer, committed, keep_on_time, latest_event_us, lateness_writer, read_output
 
 HOUR_US = 3_600_000_000
-FILES_PER_BATCH = 128
+FILES_PER_BATCH = 512
 EVENT_DAY = StructField("event_day", DateType())
 
 
@@ -57,9 +56,10 @@ def _run(stream: DataFrame, lake: Lakehouse, name: str, writer) -> None:
         raise q.exception()
 
 
-HOURLY_PARTIALS = StructType(
+HOURLY = StructType(
     [
         StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
         StructField("gateway_name", StringType()),
         StructField("rows", LongType()),
         StructField("success_rows", LongType()),
@@ -68,28 +68,35 @@ HOURLY_PARTIALS = StructType(
 )
 
 
+def hourly_totals(on_time: DataFrame, still_open: DataFrame) -> DataFrame:
+    """Totals per hour and gateway of new payments and of the hours still open."""
+    ok = F.col("payment_status") == "SUCCESS"
+    hour = F.window("_ev", "1 hour")
+    new = on_time.groupBy(hour.start.alias("window_start"), hour.end.alias("window_end"), "gateway_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(ok).alias("success_rows"),
+        F.sum(F.when(ok, F.col("transaction_amount").cast(MONEY))).alias("success_amount"),
+    )
+    sums = [F.sum(c).cast(HOURLY[c].dataType).alias(c) for c in ("rows", "success_rows", "success_amount")]
+    return new.union(still_open).groupBy("window_start", "window_end", "gateway_name").agg(*sums)
+
+
 def stream_revenue_hourly_windows(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Hourly payment totals per gateway by event time, rows over 48 hours late excluded."""
     configure(spark)
-    lake = _landed(spark, feeds_dir, "hourly", ["payments"])
-    state = f"{lake.store_root}/hourly"
-    ok = F.col("payment_status") == "SUCCESS"
+    return hourly_stream(spark, _landed(spark, feeds_dir, "hourly", ["payments"]))
 
-    def partials(on_time: DataFrame, _batch_id: int) -> DataFrame:
-        return on_time.groupBy(F.window("_ev", "1 hour").start.alias("window_start"), "gateway_name").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(ok).alias("success_rows"),
-            F.sum(F.when(ok, F.col("transaction_amount").cast(MONEY))).alias("success_amount"),
-        )
 
-    _run(_events(spark, lake, "payments", "payment_ts"), lake, "hourly",
-         lateness_writer(spark, state, "_ev", 48 * HOUR_US, {"partials": partials}))
-    p = read_output(spark, state, "partials", HOURLY_PARTIALS)
-    return p.groupBy("window_start", "gateway_name").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.sum("success_rows").cast("bigint").alias("success_rows"),
-        to_money(F.sum("success_amount")).alias("success_amount"),
-    )
+def hourly_stream(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Count all landing files of payments that no earlier run has read; returns all hours.
+
+    Each hour is emitted once, when no payment to come can be counted in it.
+    """
+    state = f"{lake.store_root}/hourly"
+    writer = closing_writer(spark, state, "_ev", 48 * HOUR_US, HOURLY, hourly_totals, "window_end")
+    _run(_events(spark, lake, "payments", "payment_ts"), lake, "hourly", writer)
+    found = closed_and_open(spark, state, HOURLY)
+    return found.withColumn("success_amount", to_money("success_amount")).drop("window_end")
 
 
 ALERT_PARTIALS = StructType(
@@ -176,34 +183,55 @@ def stream_dedup_bookings(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return out.drop("_ev", "event_day")
 
 
-SESSION_EVENTS = StructType([StructField("customer_id", StringType()), StructField("_ev", TimestampType())])
+SESSIONS = StructType(
+    [
+        StructField("customer_id", StringType()),
+        StructField("session_start", TimestampType()),
+        StructField("session_end", TimestampType()),
+        StructField("booking_rows", LongType()),
+    ]
+)
+QUIET = "INTERVAL 30 MINUTES"
 
 
-def stream_customer_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Booking sessions per customer: runs of bookings less than 30 minutes apart.
+def merged_sessions(on_time: DataFrame, still_open: DataFrame) -> DataFrame:
+    """Sessions of new bookings and of those still open, joined where less than 30 quiet minutes lie between.
 
-    Sessions are ``session_window`` groups; sessions are merged inside each
-    task before the shuffle, so a bulk account's many bookings reach the
-    final merge as a few partial sessions per task.
+    Bookings of one customer and minute are first counted inside each task, so a bulk
+    account reaches the merge as one row per minute, however much it books.
     """
+    minute = F.date_trunc("minute", "_ev")
+    new = on_time.groupBy("customer_id", minute).agg(
+        F.min("_ev").alias("session_start"), (F.max("_ev") + F.expr(QUIET)).alias("session_end"), F.count(F.lit(1)).alias("booking_rows")
+    )
+    parts = new.select(SESSIONS.names).union(still_open)
+    customer = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(customer.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("session_start") >= reached), 1).otherwise(0)
+    numbered = parts.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(customer))
+    return numbered.groupBy("customer_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("booking_rows").alias("booking_rows")
+    )
+
+
+def stream_customer_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Booking sessions per customer: runs of bookings less than 30 minutes apart, each emitted when it is over."""
     configure(spark)
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     lake = _landed(spark, feeds_dir, "sessions", ["bookings"])
     state = f"{lake.store_root}/sessions"
-
-    def events(on_time: DataFrame, _batch_id: int) -> DataFrame:
-        return on_time.select("customer_id", "_ev")
-
     stream = _events(spark, lake, "bookings", "booked_at").filter(F.col("customer_id").isNotNull())
-    _run(stream, lake, "sessions", lateness_writer(spark, state, "_ev", 24 * HOUR_US, {"events": events}))
-    ev = read_output(spark, state, "events", SESSION_EVENTS)
-    s = ev.groupBy("customer_id", F.session_window("_ev", "30 minutes").alias("s")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("booking_rows")
-    )
-    return s.select("customer_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "booking_rows")
+    _run(stream, lake, "sessions", closing_writer(spark, state, "_ev", 24 * HOUR_US, SESSIONS, merged_sessions, "session_end"))
+    return closed_and_open(spark, state, SESSIONS)
 
 
-BOOKING_EVENTS = StructType([StructField("booking_id", StringType()), StructField("booked_at", TimestampType())])
+SIDES = StructType(
+    [
+        StructField("side", StringType()),
+        StructField("booking_id", StringType()),
+        StructField("payment_id", StringType()),
+        StructField("_ev", TimestampType()),
+    ]
+)
 MATCHES = StructType(
     [
         StructField("booking_id", StringType()),
@@ -214,44 +242,61 @@ MATCHES = StructType(
 )
 
 
-def stream_booking_payment_join(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Bookings matched with payments made within one hour of booking, each pair once.
+def _paid_within_the_hour(bookings: DataFrame, payments: DataFrame) -> DataFrame:
+    b = bookings.select("booking_id", F.col("_ev").alias("booked_at"))
+    p = payments.select("booking_id", "payment_id", F.col("_ev").alias("payment_ts"))
+    soon = F.col("payment_ts").between(F.col("booked_at"), F.col("booked_at") + F.expr("INTERVAL 60 MINUTES"))
+    return b.join(p, "booking_id").filter(soon).select(MATCHES.names)
+
 
-    The booking stream stores its on-time booking events; each payment batch
-    joins its on-time payments to stored bookings on ``booking_id`` with
-    ``booked_at`` in [payment_ts - 60 min, payment_ts], reading only bookings
-    inside that time span.
+def payment_join_writer(spark: SparkSession, state: str):
+    """A ``foreachBatch`` function that matches new bookings and payments with each other and with stored ones.
+
+    Both sides are stored until no on-time row to come can match them, whichever of a
+    pair lands first.
     """
+    allowance = 24 * HOUR_US
+    stored = OpenState(spark, f"{state}/stored", SIDES)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        matches = f"{state}/matches/batch_id={batch_id}"
+        if committed(spark, matches, f"{stored.root}/batch_id={batch_id}"):
+            return
+        rows = batch.filter(F.col("_ev").isNotNull()).persist()
+        new, old, latest = {}, stored.read(before=batch_id), {}
+        for side in ("bookings", "payments"):
+            maxima = f"{state}/{side}"
+            new[side] = keep_on_time(spark, rows.where(F.col("side") == side), "_ev", allowance, maxima, batch_id).select(SIDES.names).persist()
+            latest[side] = latest_event_us(spark, maxima)
+        old_bookings, old_payments = (old.where(F.col("side") == side) for side in ("bookings", "payments"))
+        found = _paid_within_the_hour(new["bookings"], new["payments"].union(old_payments))
+        found.union(_paid_within_the_hour(old_bookings, new["payments"])).write.mode("overwrite").parquet(matches)
+        # A payment to come is no older than the allowance, and its booking at most an hour older.
+        live = (F.col("side") == "bookings") & (F.unix_micros("_ev") >= latest["payments"] - allowance - HOUR_US)
+        live = live | (F.col("side") == "payments") & (F.unix_micros("_ev") >= latest["bookings"] - allowance)
+        stored.write(old.union(new["bookings"]).union(new["payments"]).where(live), batch_id)
+        for df in (*new.values(), rows):
+            df.unpersist()
+
+    return write
+
+
+def stream_booking_payment_join(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bookings matched with payments made within one hour of booking, each pair once."""
     configure(spark)
     lake = _landed(spark, feeds_dir, "join", ["bookings", "payments"])
-    bstate, pstate = f"{lake.store_root}/join-bookings", f"{lake.store_root}/join-payments"
-
-    def booking_events(on_time: DataFrame, _batch_id: int) -> DataFrame:
-        return on_time.select("booking_id", F.col("_ev").alias("booked_at"), F.to_date("_ev").alias("event_day"))
-
-    _run(_events(spark, lake, "bookings", "booked_at"), lake, "join-bookings",
-         lateness_writer(spark, bstate, "_ev", 24 * HOUR_US, {"events": booking_events}, {"events": "event_day"}))
-
-    def matches(on_time: DataFrame, _batch_id: int) -> DataFrame:
-        span = on_time.agg(F.min("_ev").alias("lo"), F.max("_ev").alias("hi")).first()
-        stored = read_output(spark, bstate, "events", BOOKING_EVENTS, partition_field=EVENT_DAY)
-        if span["lo"] is not None:
-            lo = F.lit(span["lo"]) - F.expr("INTERVAL 60 MINUTES")
-            stored = stored.filter(
-                F.col("event_day").between(F.to_date(lo), F.to_date(F.lit(span["hi"])))
-                & (F.col("booked_at") >= lo)
-                & (F.col("booked_at") <= F.lit(span["hi"]))
-            )
-        p = on_time.select("booking_id", "payment_id", F.col("_ev").alias("payment_ts"))
-        j = p.join(stored.drop("event_day"), "booking_id").filter(
-            (F.col("payment_ts") >= F.col("booked_at"))
-            & (F.col("payment_ts") <= F.col("booked_at") + F.expr("INTERVAL 60 MINUTES"))
-        )
-        return j.select("booking_id", "payment_id", "booked_at", "payment_ts")
-
-    _run(_events(spark, lake, "payments", "payment_ts"), lake, "join-payments",
-         lateness_writer(spark, pstate, "_ev", 24 * HOUR_US, {"matches": matches}))
-    m = read_output(spark, pstate, "matches", MATCHES)
+    return booking_payment_stream(spark, lake)
+
+
+def booking_payment_stream(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Match all landing files of bookings and payments that no earlier run has read; returns all pairs."""
+    state = f"{lake.store_root}/join"
+    arrival = ["_ev", "source_file", "landed_at"]
+    bookings = _events(spark, lake, "bookings", "booked_at")
+    bookings = bookings.select(F.lit("bookings").alias("side"), "booking_id", F.lit(None).cast("string").alias("payment_id"), *arrival)
+    payments = _events(spark, lake, "payments", "payment_ts").select(F.lit("payments").alias("side"), "booking_id", "payment_id", *arrival)
+    _run(bookings.union(payments), lake, "join", payment_join_writer(spark, state))
+    m = read_output(spark, state, "matches", MATCHES)
     best = m.groupBy("booking_id", "payment_id").agg(F.min(F.struct("payment_ts", "booked_at")).alias("b"))
     return best.select(
         "booking_id",
