@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,6 @@ from marquee.session import new_run_dir
 DICTIONARY_BYTES = 1 << 16
 #: The dictionary is trained on about this many documents, and this many ids of each at most.
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 1000, 4096
-SHARD_DOCUMENTS = 8192
 BLOCK_DOCUMENTS = 1024
 
 BLOCK_SCHEMA = (
@@ -69,60 +69,48 @@ def write_store(documents: DataFrame, tokenizer: str, folder: str, end_id: int =
     """
     n = documents.count()
     dictionary = train_dictionary(documents, n, tokenizer)
-    steps = max(1, n // SHARD_DOCUMENTS)
-    numbered = documents.where("doc_id is not null").select(F.col("doc_id").cast("double").alias("doc_id"))
-    cuts = np.unique(numbered.approxQuantile("doc_id", [k / steps for k in range(1, steps)], 0.1 / steps)) if steps > 1 else []
-    cuts = np.asarray(cuts, dtype=np.float64)
     width, digest = id_bytes(tokenizer), hashlib.sha256(dictionary).hexdigest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(**_codec(dictionary)).compress
         for batch in batches:
-            keys = batch.column(0)
-            shard = np.searchsorted(cuts, keys.fill_null(np.iinfo(np.int64).min).to_numpy(), side="right")
             for i, j, ids, offsets in encoder(tokenizer).encode(batch.column(1)):
                 ids, offsets = with_end(ids, offsets, end_id)
                 packed, ends = ids.astype(f"<u{width}"), offsets.tolist()
                 frames = [compress(packed[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard[i:j], pa.int32()), keys[i:j], pa.array(np.diff(offsets)), pa.array(frames, pa.binary())],
-                    names=["shard", "doc_id", "n", "frame"],
+                    [batch.column(0)[i:j], pa.array(np.diff(offsets)), pa.array(frames, pa.binary())], names=["doc_id", "n", "frame"]
                 )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, block, start = None, 0, 0
+        shard, block, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            shards = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
-            for low, high in zip(edges[:-1], edges[1:], strict=True):
-                for a in range(low, high, BLOCK_DOCUMENTS):
-                    rows = batch.slice(a, min(BLOCK_DOCUMENTS, high - a))
-                    if shards[a] != now:
-                        now, block, start = shards[a], 0, 0
-                    frames, sizes = rows.column(3).to_pylist(), rows.column(2).to_numpy()
-                    yield pa.RecordBatch.from_pylist(
-                        [
-                            {
-                                "shard": int(now),
-                                "block": block,
-                                "start": start,
-                                "dictionary": digest,
-                                "id_bytes": width,
-                                "doc_ids": rows.column(1).to_pylist(),
-                                "n_tokens": sizes.tolist(),
-                                "frame_ends": np.cumsum([len(f) for f in frames]).tolist(),
-                                "frames": b"".join(frames),
-                            }
-                        ],
-                        schema=_ARROW_SCHEMA,
-                    )
-                    block, start = block + 1, start + int(sizes.sum())
-
-    encoded = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "shard int, doc_id long, n long, frame binary"
-    )
-    ordered = encoded.repartition("shard").sortWithinPartitions("shard", "doc_id", "n", F.crc32("frame"))
-    ordered.mapInArrow(write, BLOCK_SCHEMA).write.mode("overwrite").option("compression", "uncompressed").parquet(folder)
+            for a in range(0, len(batch), BLOCK_DOCUMENTS):
+                rows = batch.slice(a, BLOCK_DOCUMENTS)
+                frames, sizes = rows.column(2).to_pylist(), rows.column(1).to_numpy()
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {
+                            "shard": shard,
+                            "block": block,
+                            "start": start,
+                            "dictionary": digest,
+                            "id_bytes": width,
+                            "doc_ids": rows.column(0).to_pylist(),
+                            "n_tokens": sizes.tolist(),
+                            "frame_ends": np.cumsum([len(f) for f in frames]).tolist(),
+                            "frames": b"".join(frames),
+                        }
+                    ],
+                    schema=_ARROW_SCHEMA,
+                )
+                block, start = block + 1, start + int(sizes.sum())
+
+    # Each task gets the next range of ids, so the files follow one another as the ids do.
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.length("text"), F.xxhash64("text"))
+    blocks = ordered.mapInArrow(lambda batches: write(encode(batches)), BLOCK_SCHEMA)
+    blocks.write.mode("overwrite").option("compression", "uncompressed").parquet(folder)
     return dictionary
 
 

@@ -66,6 +66,18 @@ def test_store_reads_back_what_the_library_encodes(spark, table, prose):
         start += len(ids)
 
 
+def test_store_files_follow_one_another(spark, table, prose):
+    folder = f"{new_run_dir(spark, 'test-store')}/store"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_store(table([prose(k, 20) for k in range(400)]), tokenizer_path("word_bpe_49k.json"), folder)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    blocks = spark.read.parquet(folder).select("_metadata.file_name", "block", "doc_ids").orderBy("file_name", "block").collect()
+    assert len({b["file_name"] for b in blocks}) > 1
+    assert [i for b in blocks for i in b["doc_ids"]] == list(range(400))
+
+
 def test_sampled_pieces_spell_the_text_and_repeat(table, prose):
     texts = [*ODD, prose(3, 300), prose(3, 300)]
     model = tokenizer_path("piece_bpe_32k.model")
