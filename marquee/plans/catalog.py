@@ -54,6 +54,18 @@ def switch(spark: SparkSession, name: str, layer: str, location: str, database:
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('quality' = '{layer}', 'domain' = '{domain}')")
 
 
+def stale_versions(spark: SparkSession, tables_root: str, database: str = DATABASE) -> list[str]:
+    """Stored folders under ``tables_root`` that no table of the database points at any more."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stale = []
+    for table in fs.listStatus(root):
+        name = table.getPath().getName()
+        live = [r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {database}.{name}").collect() if r["col_name"] == "Location"]
+        stale += [v.getPath().toString() for v in fs.listStatus(table.getPath()) if v.getPath().getName() not in {place.rpartition("/")[2] for place in live}]
+    return stale
+
+
 def table_facts(spark: SparkSession, name: str, database: str = DATABASE) -> tuple[str, str | None, bool]:
     """(name, quality tag, has a non-empty description) of a published table."""
     table = f"{database}.{name}"

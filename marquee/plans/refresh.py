@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from marquee.operators.quality import REPORT_SCHEMA, QualityLedger
 from marquee.plans import gold as gd
 from marquee.plans import silver as sv
-from marquee.plans.catalog import ensure_database, store, switch, table_facts
+from marquee.plans.catalog import ensure_database, stale_versions, store, switch, table_facts
 from marquee.schemas import FEEDS, GOLD_RULES
 from marquee.session import configure, new_run_dir
 from marquee.sources.feeds import bronze_batch, bronze_ledgered, read_feed
-from marquee.sources.landing import LandedFile, write_landing_files
+from marquee.sources.landing import LandedFile, _fs, write_landing_files
 from marquee.streaming.ingest import IngestPaths, evolve_schema, read_bronze, read_quality, run_ingest
 
 SILVER_ORDER = [
@@ -70,9 +70,12 @@ def new_lakehouse(spark: SparkSession, name: str) -> Lakehouse:
 
 
 def land_feeds(
-    spark: SparkSession, feeds_dir: str, landing_root: str, staging: str, where=None, prefix: str = ""
+    spark: SparkSession, feeds_dir: str, landing_root: str, staging: str, where=None, prefix: str = "", replace: bool = False
 ) -> list[LandedFile]:
-    """Write every feed table as landing files; ``where`` selects rows, ``prefix`` starts all file names."""
+    """Write every feed table as landing files; ``where`` selects rows, ``prefix`` starts all file names.
+
+    With ``replace``, the files that were there before are set aside.
+    """
     out = []
     for spec in FEEDS:
         df = read_feed(spark, feeds_dir, spec.entity)
@@ -80,7 +83,7 @@ def land_feeds(
             df = df.filter(where)
         if prefix:
             df = df.withColumn("source_file", F.concat(F.lit(prefix), "source_file"))
-        out += write_landing_files(spark, df, spec.entity, landing_root, f"{staging}/{spec.entity}")
+        out += write_landing_files(spark, df, spec.entity, landing_root, f"{staging}/{spec.entity}", replace)
     return out
 
 
@@ -186,14 +189,19 @@ def full_rebuild_existing_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rebuild a deployment after its source was written anew: row counts before and after.
 
     The deployment first holds what had landed by the end of 2025.  Then all feed rows
-    land in a new folder, under new file names, and replace everything it held.
+    land under new file names in place of the earlier files.  Nothing of the earlier load
+    is left: its files, bronze tables and table versions, all made by this job, are deleted.
     """
     lake = new_lakehouse(spark, "rebuild")
     land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging", F.col("landed_at") < F.lit("2026-01-01"))
     before = refresh(lake)[0].select("dataset", F.col("rows").alias("rows_before")).checkpoint(eager=True)
-    anew = f"{lake.landing_root}-anew"
-    land_feeds(spark, feeds_dir, anew, f"{lake.store_root}/staging-anew", prefix="anew/")
-    after = rebuild(lake, anew)[1].withColumnRenamed("rows", "rows_after")
+    land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging-anew", prefix="anew/", replace=True)
+    fresh, counts = rebuild(lake)
+    after = counts.withColumnRenamed("rows", "rows_after")
+    fs, landing = _fs(spark, lake.landing_root)
+    aside = [s.getPath().toString() for s in fs.listStatus(landing) if "-superseded-" in s.getPath().getName()]
+    for folder in [lake.store_root, *aside, *stale_versions(spark, lake.tables_root, fresh.database)]:
+        fs.delete(_fs(spark, folder)[1], True)
     return after.join(before, "dataset").select("dataset", "layer", "rows_before", "rows_after")
 
 

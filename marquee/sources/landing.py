@@ -11,6 +11,7 @@ is therefore arrival order.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -57,15 +58,27 @@ class LandedFile:
     landed_at_ms: int
 
 
+def set_aside(spark: SparkSession, folder: str) -> str | None:
+    """Move a folder out of the way of a new one; returns where it is now, or None if there was none."""
+    fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return None
+    aside = f"{folder}-superseded-{uuid.uuid4().hex[:12]}"
+    if not fs.rename(path, _fs(spark, aside)[1]):
+        raise RuntimeError(f"could not move {folder} aside")
+    return aside
+
+
 def write_landing_files(
-    spark: SparkSession, feed: DataFrame, entity: str, landing_root: str, staging_dir: str
+    spark: SparkSession, feed: DataFrame, entity: str, landing_root: str, staging_dir: str, replace: bool = False
 ) -> list[LandedFile]:
     """Write ``feed`` as one JSON-lines file per ``source_file`` under ``landing_root/<entity>``.
 
     Rows are shuffled by ``source_file`` so each file is written by exactly
     one task, into a staging folder partitioned by file; each written part is
     then moved to ``landing_root/<entity>/<source_file>`` and stamped with the file's
-    ``landed_at`` as its modification time.  Only the per-file manifest (one
+    ``landed_at`` as its modification time.  With ``replace``, files that the entity's
+    folder held before are set aside in a folder beside it.  Only the per-file manifest (one
     row per landing file) reaches the driver.
     """
     staged = f"{staging_dir.rstrip('/')}/{entity}"
@@ -83,6 +96,8 @@ def write_landing_files(
         .collect()
     )
     by_file = {r["source_file"]: r for r in manifest}
+    if replace:
+        set_aside(spark, entity_folder(landing_root, entity))
     jvm = spark.sparkContext._jvm
     fs, _ = _fs(spark, staged)
     out = []

@@ -71,7 +71,7 @@ bronze_payments_job = bronze_job("payments")
 def landing_json_write_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write every feed as JSON-lines landing files, one per source_file; the written files."""
     lake = new_lakehouse(spark, "landing")
-    files = land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging")
+    files = land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging", replace=True)
     return landing_manifest(spark, files)
 
 

@@ -12,6 +12,7 @@ from marquee.operators.versions import latest_per_key, version_order
 from marquee.plans import refresh as RF
 from marquee.schemas import BOOKINGS, BY_ENTITY
 from marquee.sources.feeds import read_feed
+from marquee.sources.landing import set_aside, write_landing_files
 from marquee.streaming import jobs as J
 from marquee.streaming import streams as S
 from marquee.streaming import streams_sql as Q
@@ -130,6 +131,17 @@ def test_rebuild_replaces_everything_the_deployment_held(spark):
     assert rows["silver_bookings"] == (1, 2) and rows["gold_executive_kpis"] == (1, 1)
 
 
+def test_landing_replaces_the_folder_of_an_entity(spark):
+    root = RF.new_lakehouse(spark, "test-replace").landing_root
+    first = read_feed(spark, write_feeds(spark, base()), "bookings")
+    second = first.withColumn("source_file", F.lit("landing/other.json"))
+    for k, feed in enumerate((first, second)):
+        write_landing_files(spark, feed, "bookings", root, f"{root}-staging-{k}", replace=True)
+    held = spark.read.option("recursiveFileLookup", "true").json(f"{root}/bookings").select("_metadata.file_name").distinct().collect()
+    assert [r[0] for r in held] == ["other.json"]
+    assert set_aside(spark, f"{root}/nothing") is None
+
+
 def test_landing_types_are_inferred_with_and_without_null_fields(spark):
     folder = write_feeds(spark, base(bookings=[booking("BK1"), booking("BK2", net_amount=960.0)]))
     every = {tuple(r)[:2]: tuple(r)[2] for r in J.json_schema_infer_job(spark, folder).collect()}
