@@ -5,6 +5,7 @@ customers and payments from their own bronze rows, shows from bronze plus
 theaters and movies, bookings from bronze plus payments, shows and
 customers.  Each table is built once per object and reused by every job that
 asks for it, so a job combining shows and bookings plans one copy of each.
+With ``landed_before``, the tables are as they were when only earlier files had landed.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators.quality import QualityLedger
 from marquee.plans import silver as sv
@@ -19,10 +21,11 @@ from marquee.sources.feeds import bronze_batch, read_feed
 
 
 class Conformed:
-    def __init__(self, spark: SparkSession, feeds_dir: str, ledger: QualityLedger | None = None):
+    def __init__(self, spark: SparkSession, feeds_dir: str, ledger: QualityLedger | None = None, landed_before: str | None = None):
         self.spark = spark
         self.feeds_dir = feeds_dir
         self.ledger = ledger
+        self.landed_before = landed_before
         self._bronze: dict[str, DataFrame] = {}
 
     def feed(self, entity: str) -> DataFrame:
@@ -30,7 +33,8 @@ class Conformed:
 
     def bronze(self, entity: str) -> DataFrame:
         if entity not in self._bronze:
-            self._bronze[entity] = bronze_batch(self.spark, self.feeds_dir, entity)
+            rows = bronze_batch(self.spark, self.feeds_dir, entity)
+            self._bronze[entity] = rows.where(F.col("landed_at") < F.lit(self.landed_before).cast("timestamp")) if self.landed_before else rows
         return self._bronze[entity]
 
     @cached_property

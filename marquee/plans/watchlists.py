@@ -1,4 +1,4 @@
-"""Lists and curves that teams act on: slow gateways, lapsing customers, money owed back, film openings."""
+"""Lists and curves that teams act on: slow gateways, lapsing customers, money owed back, film openings, invitations."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.money import money_sum, to_money
 from marquee.plans.analytics import paid, with_scalars
 from marquee.plans.conformed import conformed
+from marquee.plans.linkage import customer_identity_clusters
 
 LATENCY_TARGET_MS = 2000
 
@@ -75,3 +76,28 @@ def refunds_owed(spark: SparkSession, feeds_dir: str) -> DataFrame:
         F.col("realized_revenue").cast("double").alias("owed_amount"),
         F.datediff("_latest", F.to_date("payment_ts")).alias("days_held"),
     )
+
+
+def campaign_audience(spark: SparkSession, feeds_dir: str, month: str = "2026-06-01") -> DataFrame:
+    """Whom to invite to each movie that opens in ``month``: people who paid for its genre and language before.
+
+    A person may hold several accounts.  One refusal of marketing covers all of them, and
+    the invitation goes to the smallest account that agreed.
+    """
+    c = conformed(spark, feeds_dir)
+    opens = F.lit(month).cast("date")
+    movies = c.movies.where(F.trunc("release_date", "month") == opens).select("movie_id", "genre", "language")
+    person = customer_identity_clusters(spark, c).select("customer_id", F.col("cluster_id").alias("person"))
+    accounts = person.join(c.customers.select("customer_id", "marketing_opt_in"), "customer_id")
+    invited = accounts.groupBy("person").agg(
+        F.min(F.when(F.col("marketing_opt_in"), F.col("customer_id"))).alias("invited"), F.count_if(~F.col("marketing_opt_in")).alias("refusals")
+    )
+    invited = invited.where("invited is not null and refusals = 0").drop("refusals")
+    seen = c.bookings.where(paid() & (F.col("booking_date") < opens)).select("customer_id", "booking_id", "booking_date", "genre", "language")
+    # One row per booking first: a booking paid twice counts once, and a busy account is spread over its bookings.
+    seen = seen.join(movies.select("genre", "language").distinct(), ["genre", "language"]).groupBy("customer_id", "booking_id", "genre", "language")
+    tastes = seen.agg(F.max("booking_date").alias("booking_date")).join(person, "customer_id").groupBy("person", "genre", "language")
+    tastes = tastes.agg(F.count("*").alias("paid_bookings"), F.max("booking_date").alias("last_booking_date"))
+    return tastes.join(invited, "person").join(movies, ["genre", "language"]).select(
+        "movie_id", F.col("invited").alias("customer_id"), "paid_bookings", "last_booking_date"
+    )

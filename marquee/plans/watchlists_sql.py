@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from marquee.plans.layers_sql import SILVER_CHAIN, money
+from marquee.plans.reports_sql import IDENTITY_CLUSTERS_SQL
 
 GATEWAY_DAILY_SLA_SQL = f"""WITH {SILVER_CHAIN}
 SELECT payment_date, gateway_name, count(*) AS payments, count(gateway_latency_ms) AS measured_payments,
@@ -41,3 +42,15 @@ SELECT payment_id, booking_id, customer_id, show_id, payment_ts,
        CAST(datediff('day', CAST(payment_ts AS DATE), (SELECT max(CAST(payment_ts AS DATE)) FROM silver_bookings)) AS INTEGER) AS days_held
 FROM silver_bookings WHERE realized_revenue > 0 AND (show_status = 'CANCELLED' OR booking_status = 'CANCELLED')
 """
+
+CAMPAIGN_AUDIENCE_SQL = f"""WITH {SILVER_CHAIN},
+clusters AS ({IDENTITY_CLUSTERS_SQL}),
+records AS (SELECT cluster_id, customer_id, marketing_opt_in FROM clusters JOIN silver_customers USING (customer_id)),
+willing AS (SELECT cluster_id, min(customer_id) FILTER (WHERE marketing_opt_in) AS invited FROM records
+            GROUP BY cluster_id HAVING bool_or(marketing_opt_in) AND NOT bool_or(marketing_opt_in IS FALSE))
+SELECT m.movie_id, w.invited AS customer_id, count(DISTINCT b.booking_id) AS paid_bookings, max(b.booking_date) AS last_booking_date
+FROM silver_movies m JOIN silver_bookings b ON b.genre = m.genre AND b.language = m.language
+JOIN records r ON r.customer_id = b.customer_id JOIN willing w ON w.cluster_id = r.cluster_id
+WHERE m.release_date BETWEEN DATE '2026-06-01' AND DATE '2026-06-30' AND b.is_successful_booking = 1 AND b.booking_date < DATE '2026-06-01'
+GROUP BY m.movie_id, w.cluster_id, w.invited
+"""

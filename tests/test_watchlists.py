@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from marquee.plans import changes, changes_sql, screens, screens_sql
 from marquee.plans import watchlists as W
 from marquee.plans import watchlists_sql as Q
 
@@ -16,6 +17,9 @@ CASES = [
     (W.movie_release_curve, Q.MOVIE_RELEASE_CURVE_SQL),
     (W.customer_churn_risk, Q.CUSTOMER_CHURN_RISK_SQL),
     (W.refunds_owed, Q.REFUNDS_OWED_SQL),
+    (W.campaign_audience, Q.CAMPAIGN_AUDIENCE_SQL),
+    (screens.screen_utilization_daily, screens_sql.SCREEN_UTILIZATION_SQL),
+    (changes.silver_booking_changes, changes_sql.BOOKING_CHANGES_SQL),
 ]
 
 
