@@ -1,10 +1,12 @@
-"""Publishing results as named catalog tables with a description and tags.
+"""Publishing results as snapshots: catalog tables with a description and tags, switched together.
 
-A result is written to a fresh folder, then the table is pointed at it
-(created on first publish), so readers see either the previous or the new
-content, never a mix.  The description and the ``quality``/``domain`` tags
-are applied again after every publish.  Each deployment has a database of its
-own, so that a trial run never moves the tables others read.
+Each result is written to a fresh folder.  All tables of a refresh are then registered in
+a catalog database of their own, which never changes again, and one small file is replaced
+to name that database as the published one.  A reader who asks for the published database
+once and reads all tables from it never sees two snapshots side by side, and what it has
+begun to read stays as it was.  Going back is naming the database before.
+
+Refreshes of one deployment run one at a time; the file system must replace a file at once.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-DATABASE = "marquee"
+from marquee.streaming.ingest import _read_text, _write_text
 
 DESCRIPTIONS = {
     "silver_theaters": ("Current validated theaters with seats per screen and market segment", "theaters"),
@@ -30,31 +32,62 @@ DESCRIPTIONS = {
 }
 
 
-def ensure_database(spark: SparkSession, location: str, database: str = DATABASE) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-
-
 def store(df: DataFrame, name: str, tables_root: str) -> str:
-    """Write ``df`` to a new folder, which no reader sees before ``switch``."""
+    """Write ``df`` to a new folder, which no reader sees before ``publish``."""
     location = f"{tables_root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     return location
 
 
-def switch(spark: SparkSession, name: str, layer: str, location: str, database: str = DATABASE) -> None:
-    """Point table ``<database>.<name>`` at a stored folder."""
-    table = f"{database}.{name}"
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-    comment, domain = DESCRIPTIONS.get(name, (name.replace("_", " "), layer))
-    spark.sql(f"COMMENT ON TABLE {table} IS '{comment}'")
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('quality' = '{layer}', 'domain' = '{domain}')")
+def _log(catalog_root: str) -> str:
+    return f"{catalog_root}/snapshots.txt"
+
+
+def snapshots(spark: SparkSession, catalog_root: str) -> list[str]:
+    """The databases of all snapshots that can be read, the published one last."""
+    return (_read_text(spark, _log(catalog_root)) or "").split()
+
+
+def published(spark: SparkSession, catalog_root: str) -> str:
+    """The database that holds all tables of the published snapshot."""
+    known = snapshots(spark, catalog_root)
+    if not known:
+        raise LookupError(f"nothing has been published under {catalog_root} yet")
+    return known[-1]
+
+
+def publish(spark: SparkSession, stored: dict[str, tuple[str, str]], catalog_root: str) -> str:
+    """Publish stored tables, given as (layer, folder) by name, as one snapshot; returns its database."""
+    database = f"marquee_{uuid.uuid4().hex[:16]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{catalog_root}/{database}'")
+    for name, (layer, location) in stored.items():
+        comment, domain = DESCRIPTIONS.get(name, (name.replace("_", " "), layer))
+        tags = f"TBLPROPERTIES ('quality' = '{layer}', 'domain' = '{domain}')"
+        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{location}' COMMENT '{comment}' {tags}")
+    _write_text(spark, _log(catalog_root), "\n".join([*snapshots(spark, catalog_root), database]))
+    return database
+
+
+def roll_back(spark: SparkSession, catalog_root: str) -> str:
+    """Publish the snapshot before the published one again, with its descriptions and tags; returns its database."""
+    earlier = snapshots(spark, catalog_root)[:-1]
+    if not earlier:
+        raise LookupError(f"no earlier snapshot is left under {catalog_root}")
+    _write_text(spark, _log(catalog_root), "\n".join(earlier))
+    return earlier[-1]
+
+
+def forget_earlier(spark: SparkSession, catalog_root: str) -> None:
+    """Leave no way back from the published snapshot: earlier tables leave the catalog, their files stay."""
+    *earlier, last = snapshots(spark, catalog_root)
+    _write_text(spark, _log(catalog_root), last)
+    for database in earlier:
+        for table in spark.catalog.listTables(database):
+            if not table.isTemporary:
+                spark.sql(f"DROP TABLE {database}.{table.name}")
 
 
-def stale_versions(spark: SparkSession, tables_root: str, database: str = DATABASE) -> list[str]:
+def stale_versions(spark: SparkSession, tables_root: str, database: str) -> list[str]:
     """Stored folders under ``tables_root`` that no table of the database points at any more."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_root)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -66,7 +99,7 @@ def stale_versions(spark: SparkSession, tables_root: str, database: str = DATABA
     return stale
 
 
-def table_facts(spark: SparkSession, name: str, database: str = DATABASE) -> tuple[str, str | None, bool]:
+def table_facts(spark: SparkSession, name: str, database: str) -> tuple[str, str | None, bool]:
     """(name, quality tag, has a non-empty description) of a published table."""
     table = f"{database}.{name}"
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}

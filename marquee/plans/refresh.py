@@ -4,10 +4,11 @@ An incremental refresh ingests only landing files the checkpoints have not
 seen, then rebuilds every silver and gold table from the bronze tables and
 writes each to a new folder.  Each silver table is read back from its folder
 before the next wave uses it, which keeps plans short.  Only when all are
-written do the catalog tables switch to them, so a failed refresh leaves the
-previous tables as they were, and new silver never stands beside old gold for
-longer than the switch takes.  A full refresh starts bronze afresh: a new progress record and new
-bronze folders together, so bronze never holds a file's rows twice.
+written are they published together as one snapshot, so a failed refresh leaves
+the previous tables as they were, new silver never stands beside old gold, and a
+refresh that went wrong can be undone.  A full refresh starts bronze afresh: a new
+progress record and new bronze folders together, so bronze never holds a file's
+rows twice.
 
 Rule counts are gathered while the tables are written: bronze counts come
 from the per-file counts the ingestion batches write, silver drop counts and
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from marquee.operators.quality import REPORT_SCHEMA, QualityLedger
 from marquee.plans import gold as gd
 from marquee.plans import silver as sv
-from marquee.plans.catalog import ensure_database, stale_versions, store, switch, table_facts
+from marquee.plans.catalog import forget_earlier, publish, published, roll_back, stale_versions, store, table_facts
 from marquee.schemas import FEEDS, GOLD_RULES
 from marquee.session import configure, new_run_dir
 from marquee.sources.feeds import bronze_batch, bronze_ledgered, read_feed
@@ -45,7 +46,7 @@ GOLD_ORDER = list(GOLD_RULES)
 
 @dataclass
 class Lakehouse:
-    """One deployment: folders of landing files, ingestion state and published tables, and its database.
+    """One deployment: folders of landing files, ingestion state, stored tables and the catalog of its snapshots.
 
     ``moved`` names the landing and state folders of feeds that have left the common ones.
     """
@@ -54,19 +55,22 @@ class Lakehouse:
     landing_root: str
     store_root: str
     tables_root: str
-    database: str
+    catalog_root: str
     moved: dict[str, tuple[str, str]] = field(default_factory=dict)
 
+    @property
+    def database(self) -> str:
+        """The database of the snapshot published now; ask once to read several tables that belong together."""
+        return published(self.spark, self.catalog_root)
+
     def paths(self, entity: str) -> IngestPaths:
         return IngestPaths(*self.moved.get(entity, (self.landing_root, self.store_root)), entity)
 
 
 def new_lakehouse(spark: SparkSession, name: str) -> Lakehouse:
-    """A deployment with folders and a database that nothing else uses."""
+    """A deployment with folders and databases that nothing else uses."""
     root = new_run_dir(spark, name)
-    database = f"marquee_{root.rpartition('-')[2]}"
-    ensure_database(spark, f"{root}/catalog", database)
-    return Lakehouse(spark, f"{root}/landing", f"{root}/state", f"{root}/tables", database)
+    return Lakehouse(spark, f"{root}/landing", f"{root}/state", f"{root}/tables", f"{root}/catalog")
 
 
 def land_feeds(
@@ -116,8 +120,8 @@ def bronze_rule_rows(lake: Lakehouse) -> list[tuple]:
     return rows
 
 
-def publish_conformed(lake: Lakehouse, bronze: dict[str, DataFrame], ledger: QualityLedger) -> dict[str, DataFrame]:
-    """Build and read back the six silver tables, then the five gold tables, and publish all of them at the end."""
+def store_conformed(lake: Lakehouse, bronze: dict[str, DataFrame], ledger: QualityLedger) -> dict[str, tuple[str, str]]:
+    """Build and read back the six silver tables, then the five gold tables: (layer, folder) of each, not yet published."""
     spark = lake.spark
     stored: dict[str, tuple[str, str]] = {}
 
@@ -135,9 +139,14 @@ def publish_conformed(lake: Lakehouse, bronze: dict[str, DataFrame], ledger: Qua
     )
     for name, df in gd.gold_tables(shows, bookings).items():
         put(name, ledger.expect_warn(df, name, [GOLD_RULES[name]]), "gold")
-    for name, (layer, location) in stored.items():
-        switch(spark, name, layer, location, lake.database)
-    return {name: spark.table(f"{lake.database}.{name}") for name in stored}
+    return stored
+
+
+def publish_conformed(lake: Lakehouse, bronze: dict[str, DataFrame], ledger: QualityLedger) -> dict[str, DataFrame]:
+    """Store the silver and gold tables and publish them as one snapshot."""
+    stored = store_conformed(lake, bronze, ledger)
+    database = publish(lake.spark, stored, lake.catalog_root)
+    return {name: lake.spark.table(f"{database}.{name}") for name in stored}
 
 
 def row_counts(spark: SparkSession, tables: dict[str, tuple[str, DataFrame]]) -> DataFrame:
@@ -156,9 +165,7 @@ def refresh(lake: Lakehouse, files_per_batch: int = 256) -> tuple[DataFrame, Dat
     spark = configure(lake.spark)
     bronze = ingest_all(lake, files_per_batch)
     ledger = QualityLedger()
-    published = publish_conformed(lake, bronze, ledger)
-    tables = {f"bronze_{e}": ("bronze", df) for e, df in bronze.items()}
-    tables.update({n: ("silver" if n.startswith("silver") else "gold", df) for n, df in published.items()})
+    stored = store_conformed(lake, bronze, ledger)
     drop_rows = bronze_rule_rows(lake) + [r for r in ledger.rows() if r[2] == "drop"]
     report = spark.createDataFrame(drop_rows, REPORT_SCHEMA)
     warnings = spark.createDataFrame(
@@ -166,9 +173,11 @@ def refresh(lake: Lakehouse, files_per_batch: int = 256) -> tuple[DataFrame, Dat
         "dataset string, rule string, rows_checked bigint, violations bigint",
     )
     reports = {"quality_rule_report": report, "gold_expectation_warnings": warnings}
-    for name, df in reports.items():
-        switch(spark, name, "quality", store(df, name, lake.tables_root), lake.database)
-    return row_counts(spark, tables), *(spark.table(f"{lake.database}.{name}") for name in reports)
+    checked = {name: ("quality", store(df, name, lake.tables_root)) for name, df in reports.items()}
+    database = publish(spark, stored | checked, lake.catalog_root)
+    tables = {f"bronze_{e}": ("bronze", df) for e, df in bronze.items()}
+    tables.update({n: (layer, spark.table(f"{database}.{n}")) for n, (layer, _) in stored.items()})
+    return row_counts(spark, tables), *(spark.table(f"{database}.{name}") for name in reports)
 
 
 def rebuild(lake: Lakehouse, landing_root: str | None = None) -> tuple[Lakehouse, DataFrame]:
@@ -200,6 +209,7 @@ def full_rebuild_existing_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     after = counts.withColumnRenamed("rows", "rows_after")
     fs, landing = _fs(spark, lake.landing_root)
     aside = [s.getPath().toString() for s in fs.listStatus(landing) if "-superseded-" in s.getPath().getName()]
+    forget_earlier(spark, lake.catalog_root)
     for folder in [lake.store_root, *aside, *stale_versions(spark, lake.tables_root, fresh.database)]:
         fs.delete(_fs(spark, folder)[1], True)
     return after.join(before, "dataset").select("dataset", "layer", "rows_before", "rows_after")
@@ -213,6 +223,36 @@ def refresh_incremental_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return counts
 
 
+def contents(spark: SparkSession, database: str) -> dict[str, tuple]:
+    """Rows and a checksum over all rows of each silver and gold table of a snapshot."""
+    found = {}
+    for name in SILVER_ORDER + GOLD_ORDER:
+        rows = spark.table(f"{database}.{name}").select(F.xxhash64(F.struct("*")).cast("decimal(20,0)").alias("hash"))
+        found[name] = tuple(rows.agg(F.count("*"), F.sum("hash")).first())
+    return found
+
+
+def refresh_rollback_job(spark: SparkSession, feeds_dir: str, cut: str = "2026-01-01") -> DataFrame:
+    """Refresh twice, undo the second refresh, and report the rows of every published table after each step.
+
+    The first refresh sees what had landed before ``cut``.  Bronze tables and ingest
+    progress stay when a refresh is undone, so the next one publishes everything again.
+    Fails if a restored table differs from what the first refresh published.
+    """
+    lake = new_lakehouse(spark, "rollback")
+    early, seen = F.col("landed_at") < F.lit(cut), []
+    for k, landed in enumerate((early, ~early)):
+        land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging-{k}", landed)
+        refresh(lake)
+        seen.append(contents(spark, lake.database))
+    roll_back(spark, lake.catalog_root)
+    seen.append(contents(spark, lake.database))
+    if seen[2] != seen[0]:
+        raise RuntimeError("restored tables differ from those first published")
+    rows = [(name, *(state[name][0] for state in seen)) for name in seen[0]]
+    return spark.createDataFrame(rows, "dataset string, rows_first long, rows_second long, rows_restored long")
+
+
 def refresh_full_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rebuild everything from the landing files present now, discarding ingest progress.
 
@@ -230,7 +270,7 @@ def quality_rule_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     lake = new_lakehouse(spark, "quality")
     ledger = QualityLedger()
     bronze = {spec.entity: bronze_ledgered(spark, feeds_dir, spec.entity, ledger) for spec in FEEDS}
-    publish_conformed(lake, bronze, ledger)
+    store_conformed(lake, bronze, ledger)
     return spark.createDataFrame([r for r in ledger.rows() if r[2] == "drop"], REPORT_SCHEMA)
 
 
@@ -239,7 +279,8 @@ def materialize_view(spark: SparkSession, feeds_dir: str) -> DataFrame:
     lake = new_lakehouse(spark, "publish")
     bronze = {spec.entity: bronze_batch(spark, feeds_dir, spec.entity) for spec in FEEDS}
     published = publish_conformed(lake, bronze, QualityLedger())
-    facts = [table_facts(spark, n, lake.database) for n in SILVER_ORDER + GOLD_ORDER]
+    database = lake.database
+    facts = [table_facts(spark, n, database) for n in SILVER_ORDER + GOLD_ORDER]
     meta = spark.createDataFrame(facts, "dataset string, quality string, has_comment boolean")
     counts = row_counts(spark, {n: ("", published[n]) for n in SILVER_ORDER + GOLD_ORDER}).drop("layer")
     return meta.join(counts, "dataset").select("dataset", "quality", "has_comment", "rows")
