@@ -11,17 +11,15 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")), F.lit(0)) % folds == fold
 
 
-def labelled_sample(documents: DataFrame, label: Column, rows: int, characters: int) -> list[tuple[str, object]]:
-    """About ``rows`` (text, label) pairs, each text up to ``characters``, spread evenly over the labelled documents.
+def sample_of_each(documents: DataFrame, label: Column, rows: int) -> DataFrame:
+    """About ``rows`` documents (doc_id, text, label) of every label, or all that a rarer one has.
 
-    ``documents`` has doc_id and text besides what ``label`` needs; rows without a
-    label or a text are left out.  The same rows are chosen on every run.
+    Rows without a label or a text are left out.  The same rows are chosen on every run.
     """
     known = documents.select("doc_id", F.col("text").cast("string").alias("text"), label.alias("label"))
     known = known.where("label is not null and text is not null")
-    n = known.select("label").count()
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(n, 1))) < rows)
-    return [(r[0], r[1]) for r in chosen.select(F.left("text", F.lit(characters)), "label").orderBy("doc_id").collect()]
+    sizes = known.groupBy("label").agg(F.count("*").alias("size"))
+    return known.join(sizes, "label").where(F.pmod(F.xxhash64("doc_id"), F.col("size")) < rows).select("doc_id", "text", "label")
 
 
 def with_labels(documents: DataFrame, labels: DataFrame, label: str, rows: int, unseen: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 Each language has its own probability for every piece.  A word's likelihood in a
 language sums over all ways to cut it into pieces, by one forward pass for all
 languages; a text's is the product over its words.  The probabilities are fitted
-by expectation over the same lattices on a bounded sample of labelled texts.
+by expectation over the same lattices on a bounded number of whole texts of each language.
 """
 
 from __future__ import annotations
@@ -15,50 +15,72 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.labelled import in_fold, labelled_sample
+from marquee.llm.labelled import in_fold, sample_of_each
 from marquee.llm.lattice import Lattice, Pieces, pieces, units_of
 from marquee.llm.tokens import tokenizer_path
 from marquee.llm.wordhash import slices
+from marquee.session import new_run_dir
 
-SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2000, 4000
+#: Texts to learn each language from.
+SAMPLE_TEXTS = 500
 ROUNDS = 2
 UNKNOWN = "und"
 FOLDS, TEST_FOLD = 5, 0
 
 
-def fit_languages(sample: list[tuple[str, str]], vocabulary: Pieces) -> tuple[list[str], np.ndarray]:
-    """The languages of the sample and, for each, a probability of every piece."""
-    languages = sorted({lang for _, lang in sample})
-    weights = np.repeat(vocabulary.weights[:, None] / vocabulary.weights.sum(), len(languages), axis=1)
-    column = np.array([languages.index(lang) for _, lang in sample])
-    parts = []
-    for i, j, data, offsets in slices(pa.array([text for text, _ in sample], pa.string())):
-        units = units_of(data, offsets)
-        owner = column[i:j][np.repeat(np.arange(j - i), np.diff(units.bounds))]
-        times = np.bincount(units.code * len(languages) + owner, minlength=len(units.first) * len(languages))
-        parts.append((Lattice(units, vocabulary), times.reshape(-1, len(languages))))
-    prior = weights.copy()
-    for _ in range(ROUNDS):
-        expected = prior.copy()
-        for lattice, times in parts:
-            forward, backward = lattice.forward(weights), lattice.backward(weights)
-            unit = np.searchsorted(lattice.last, lattice.target)
-            share = forward[lattice.source] * weights[lattice.piece] * backward[lattice.target]
-            share *= (times / np.maximum(forward[lattice.last], 1e-300))[unit]
-            for k in range(len(languages)):
-                expected[:, k] += np.bincount(lattice.piece, share[:, k], minlength=len(weights))
+def _expected_pieces(sample: DataFrame, languages: list[str], weights: np.ndarray, model: str) -> np.ndarray:
+    """How often each language's texts are expected to use each piece, given the weights so far.
+
+    Tasks read the texts; what leaves them is one row for each piece of the vocabulary.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, expected = pieces(model), np.zeros_like(weights)
+        for batch in batches:
+            column = np.array([languages.index(lang) for lang in batch.column(1).to_pylist()])
+            for i, j, data, offsets in slices(batch.column(0)):
+                if not len(data):
+                    continue
+                units = units_of(data, offsets)
+                owner = column[i:j][np.repeat(np.arange(j - i), np.diff(units.bounds))]
+                times = np.bincount(units.code * len(languages) + owner, minlength=len(units.first) * len(languages)).reshape(-1, len(languages))
+                lattice = Lattice(units, vocabulary)
+                forward, backward = lattice.forward(weights), lattice.backward(weights)
+                unit = np.searchsorted(lattice.last, lattice.target)
+                share = forward[lattice.source] * weights[lattice.piece] * backward[lattice.target]
+                share *= (times / np.maximum(forward[lattice.last], 1e-300))[unit]
+                for k in range(len(languages)):
+                    expected[:, k] += np.bincount(lattice.piece, share[:, k], minlength=len(weights))
+        piece, language = np.nonzero(expected)
+        yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(language), pa.array(expected[piece, language])], names=["piece", "language", "n"])
+
+    counted = sample.select("text", "label").mapInArrow(rows, "piece long, language long, n double")
+    total = np.zeros_like(weights)
+    for row in counted.groupBy("piece", "language").agg(F.sum("n").alias("n")).collect():
+        total[row["piece"], row["language"]] = row["n"]
+    return total
+
+
+def fit_languages(sample: DataFrame, model: str) -> tuple[list[str], np.ndarray]:
+    """The languages of the sample (text, label) and, for each, a probability of every piece."""
+    languages = sorted(r["label"] for r in sample.select("label").distinct().collect())
+    prior = np.repeat(pieces(model).weights[:, None], len(languages), axis=1)
+    weights = prior = prior / prior.sum(axis=0)
+    for _ in range(ROUNDS if languages else 0):
+        expected = prior + _expected_pieces(sample, languages, weights, model)
         weights = expected / expected.sum(axis=0)
     return languages, weights
 
 
-def identify_languages(documents: DataFrame, sample: list[tuple[str, str]], model: str) -> DataFrame:
-    """Predict the language of every document from its text.
+def identify_languages(documents: DataFrame, sample: DataFrame, model: str) -> DataFrame:
+    """Predict the language of every document from its text, as learned from ``sample`` (text, label).
 
     Returns doc_id, lang_pred (a language of the sample, or ``und`` for a text that is
     null or has no letter) and score, the probability of that language against the
-    others (0 for ``und``).
+    others (0 for ``und``).  Without any sample every text is ``und``; an empty table of
+    documents gives no rows.
     """
-    languages, weights = fit_languages(sample, pieces(model))
+    languages, weights = fit_languages(sample, model)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, names = pieces(model), np.array([*languages, UNKNOWN])
@@ -87,6 +109,8 @@ def corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from those outside the held-out fifth."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = in_fold(F.col("doc_id"), FOLDS, TEST_FOLD)
-    sample = labelled_sample(documents.where(~held_out), F.col("lang"), SAMPLE_TEXTS, SAMPLE_CHARACTERS)
-    found = identify_languages(documents, sample, tokenizer_path("piece_bpe_32k.model"))
+    folder = f"{new_run_dir(spark, 'languages')}/sample"
+    # Stored, so that the documents are read once for all steps of the fit.
+    sample_of_each(documents.where(~held_out), F.col("lang"), SAMPLE_TEXTS).repartition("doc_id").write.parquet(folder)
+    found = identify_languages(documents, spark.read.schema("text string, label string").parquet(folder), tokenizer_path("piece_bpe_32k.model"))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.llm.labelled import sample_of_each
 from marquee.llm.languages import corpus_languages, identify_languages
+from marquee.llm.lattice import Lattice, pieces, units_of
 from marquee.llm.quality import corpus_quality, fit_quality, score_quality
 from marquee.llm.tokens import tokenizer_path
 from marquee.llm.toxicity import Grammar, corpus_toxicity, fit_toxicity, score_toxicity
@@ -37,9 +39,39 @@ def test_odd_texts_get_defined_scores(spark, table, prose):
         for scored in (score_quality(documents, fit_quality(documents, known)), score_toxicity(documents, fit_toxicity(documents, known))):
             rows = scored.select("document.*", F.col("score").alias("found")).collect()
             assert len(rows) == 7 and all(0 <= r["found"] <= 1 for r in rows)
-    sample = [("der die das und", "de"), ("the of and to", "en")]
-    named = {r["doc_id"]: r["lang_pred"] for r in identify_languages(documents, sample, tokenizer_path("piece_bpe_32k.model")).collect()}
+    sample = spark.createDataFrame([("der die das und", "de"), ("the of and to", "en"), ("", "en")], "text string, label string")
+
+    def languages(documents, sample):
+        found = identify_languages(documents, sample, tokenizer_path("piece_bpe_32k.model"))
+        return {r["doc_id"]: r["lang_pred"] for r in found.collect()}
+
+    named = languages(documents, sample)
     assert [named[k] for k in range(4)] == ["und"] * 4 and named[4] in ("de", "en")
+    assert set(languages(documents, sample.limit(0)).values()) == {"und"}
+    assert languages(documents.limit(0), sample) == {}
+
+
+def test_every_language_is_sampled_with_whole_texts(spark, prose):
+    # Made-up documents: one language is rare, another has one very long text.
+    rows = [(k, "word", "en") for k in range(900)] + [(900, prose(1, 30_000), "de"), (901, "mot", "fr"), (902, None, "fr"), (903, "none", None)]
+    sample = sample_of_each(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("lang"), 50)
+    found = {r["label"]: (r["n"], r["longest"]) for r in sample.groupBy("label").agg(F.count("*").alias("n"), F.max(F.length("text")).alias("longest")).collect()}
+    assert found["de"] == (1, len(rows[900][1])) and found["fr"] == (1, 3) and 20 < found["en"][0] < 90
+
+
+def test_likelihood_sums_over_all_segmentations():
+    vocabulary = pieces(tokenizer_path("piece_bpe_32k.model"))
+    weights = np.stack([vocabulary.weights, vocabulary.weights[::-1]], axis=1)
+    ids = {spelled: k for k, spelled in enumerate(vocabulary.spelled) if spelled and k not in set(vocabulary.byte_ids.tolist())}
+
+    def total(rest: bytes) -> np.ndarray:
+        ways = [weights[ids[rest[:n]]] * total(rest[n:]) for n in range(1, len(rest) + 1) if rest[:n] in ids]
+        return sum(ways, np.zeros(2)) if rest else np.ones(2)
+
+    for word in ("cat", "unterwegs", "thé"):
+        data = np.frombuffer(word.encode(), np.uint8)
+        lattice = Lattice(units_of(data, np.array([0, len(data)])), vocabulary)
+        assert np.allclose(lattice.forward(weights)[lattice.last], total(f" {word}".encode()), rtol=1e-9, atol=0)
 
 
 def test_surroundings_change_a_clause():
