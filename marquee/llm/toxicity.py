@@ -1,9 +1,8 @@
 """Scores texts for toxicity by weighted patterns over clauses.
 
-Five small transducers read a clause word by word: insults, threats, whom the clause
-aims at, negation, and reported speech.  Composed, they turn the clause into the
-weights of its insults and threats, changed by what surrounds them.  A text scores by
-its matched clauses together for its length.  The insults are learned: word
+One pass over a clause, word by word, finds its insults and threats and keeps track of
+whom it aims at, of negation and of reported speech, which change their weights.  A text
+scores by its matched clauses together for its length.  The insults are learned: word
 beginnings that set labelled toxic texts apart from others.
 """
 
@@ -70,7 +69,7 @@ class Grammar:
         return max(*found, self.insults.get(whole, 0.0), THREAT_WEIGHT if word in THREATS else 0.0)
 
     def read(self, clause: str) -> list[tuple[float, frozenset[str]]]:
-        """Run the composed transducers over a clause: each insult's or threat's weight and what surrounds it."""
+        """Read a clause word by word: each insult's or threat's weight and what surrounds it."""
         negated, aimed, reported, found = 0, False, False, []
         for word in _WORD.findall(clause.lower()):
             if word in NEGATIONS:
