@@ -3,10 +3,11 @@ inferring the schema of landing files.
 
 A landing file holds the rows of one ``source_file``; its path under the
 entity's landing folder (``<landing_root>/<entity>``) *is* that
-``source_file`` and its modification time is the file's arrival
-(``landed_at``).  Streaming ingestion reads both back from
-the file's metadata, and processes files in modification-time order, which
-is therefore arrival order.
+``source_file``.  Its arrival (``landed_at``) is recorded in a small table inside
+the folder, which readers of the files skip, before the file appears there.  So
+arrival times survive a copy to storage that keeps no file times.  The modification
+time is set to the arrival as well: it counts for files that were landed by others,
+and ingestion takes files in its order.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from marquee.schemas import FEEDS, LINEAGE_FIELDS
 
@@ -50,6 +51,16 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+ARRIVAL_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("landed_at", TimestampType()),
+        StructField("lines", LongType()),
+        StructField("checksum", DecimalType(38, 0)),
+    ]
+)
+
+
 @dataclass
 class LandedFile:
     entity: str
@@ -69,18 +80,66 @@ def set_aside(spark: SparkSession, folder: str) -> str | None:
     return aside
 
 
+def record_arrivals(arrivals: DataFrame, folder: str) -> None:
+    """Add landing files, as in ``ARRIVAL_SCHEMA``, to the record that lies in their folder."""
+    arrivals.select(ARRIVAL_SCHEMA.names).write.mode("append").parquet(f"{folder}/_arrivals")
+
+
+def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each recorded landing file of a folder; the checksum is null unless the file was copied."""
+    record = f"{folder}/_arrivals"
+    fs, path = _fs(spark, record)
+    if not fs.exists(path):
+        return spark.createDataFrame([], ARRIVAL_SCHEMA)
+    # A landing or copy that was repeated has recorded its files twice.
+    latest = [F.max(c).alias(c) for c in ARRIVAL_SCHEMA.names[1:]]
+    return spark.read.schema(ARRIVAL_SCHEMA).parquet(record).groupBy("source_file").agg(*latest)
+
+
+def file_in(spark: SparkSession, folder: str) -> Column:
+    """The path, relative to ``folder``, of the file that a row was read from."""
+    # File metadata escapes blanks and the like as URLs do, but leaves plus signs.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring(path, len(qualified(spark, folder)) + 2, 1 << 20)
+
+
+def _staged_parts(spark: SparkSession, staged: str) -> dict:
+    """The one part that a write partitioned by ``source_file`` left for each file."""
+    fs, path = _fs(spark, staged)
+    found = {}
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("source_file="):
+            parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
+            source_file = unquote(name[len("source_file="):])
+            if len(parts) != 1:
+                raise RuntimeError(f"expected one part file for {source_file}, found {len(parts)}")
+            found[source_file] = parts[0]
+    return found
+
+
+def _move_into(spark: SparkSession, part, folder: str, source_file: str):
+    """Give a staged part its place among the landing files of a folder; returns its path there."""
+    fs, target = _fs(spark, f"{folder}/{_safe_relative(source_file)}")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(part, target):
+        raise RuntimeError(f"could not move landing file to {target}")
+    return target
+
+
 def write_landing_files(
     spark: SparkSession, feed: DataFrame, entity: str, landing_root: str, staging_dir: str, replace: bool = False
 ) -> list[LandedFile]:
     """Write ``feed`` as one JSON-lines file per ``source_file`` under ``landing_root/<entity>``.
 
     Rows are shuffled by ``source_file`` so each file is written by exactly
-    one task, into a staging folder partitioned by file; each written part is
-    then moved to ``landing_root/<entity>/<source_file>`` and stamped with the file's
-    ``landed_at`` as its modification time.  With ``replace``, files that the entity's
+    one task, into a staging folder partitioned by file; the arrivals are recorded, then
+    each written part is moved to ``landing_root/<entity>/<source_file>`` and stamped with the
+    file's ``landed_at`` as its modification time.  With ``replace``, files that the entity's
     folder held before are set aside in a folder beside it.  Only the per-file manifest (one
     row per landing file) reaches the driver.
     """
+    folder = entity_folder(landing_root, entity)
     staged = f"{staging_dir.rstrip('/')}/{entity}"
     (
         feed.drop("landed_at")
@@ -91,37 +150,72 @@ def write_landing_files(
     )
     manifest = (
         feed.groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("landed_at").alias("landed_at"))
-        .select("source_file", "rows", (F.unix_micros("landed_at") / 1000).cast("long").alias("ms"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max("landed_at")).alias("us"))
         .collect()
     )
-    by_file = {r["source_file"]: r for r in manifest}
+    parts = _staged_parts(spark, staged)
+    missing = {r["source_file"] for r in manifest} ^ set(parts)
+    if missing:
+        raise RuntimeError(f"landing files missing for {sorted(missing)[:3]}")
     if replace:
-        set_aside(spark, entity_folder(landing_root, entity))
-    jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, staged)
+        set_aside(spark, folder)
+    if manifest:
+        landed = spark.createDataFrame(manifest, "source_file string, lines long, us long").coalesce(1)
+        record_arrivals(landed.select("*", F.timestamp_micros("us").alias("landed_at"), F.lit(None).cast("decimal(38,0)").alias("checksum")), folder)
     out = []
-    for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staged)):
-        name = status.getPath().getName()
-        if not name.startswith("source_file="):
-            continue
-        source_file = unquote(name[len("source_file="):])
-        parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for {source_file}, found {len(parts)}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{entity_folder(landing_root, entity)}/{_safe_relative(source_file)}")
-        fs.mkdirs(target.getParent())
-        if not fs.rename(parts[0], target):
-            raise RuntimeError(f"could not move landing file to {target}")
-        r = by_file[source_file]
-        fs.setTimes(target, int(r["ms"]), -1)
-        out.append(LandedFile(entity, source_file, int(r["rows"]), int(r["ms"])))
-    if len(out) != len(by_file):
-        missing = set(by_file) - {f.source_file for f in out}
-        raise RuntimeError(f"landing files missing for {sorted(missing)[:3]}")
+    for r in manifest:
+        target = _move_into(spark, parts[r["source_file"]], folder, r["source_file"])
+        ms = r["us"] // 1000
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).setTimes(target, ms, -1)
+        out.append(LandedFile(entity, r["source_file"], r["rows"], ms))
     return out
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a folder's landing files with its file."""
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    return text.select("value", file_in(spark, folder).alias("source_file"), F.col("_metadata.file_modification_time").alias("modified_at"))
+
+
+def _line_sums(lines: DataFrame) -> DataFrame:
+    """Number and checksum of the lines of each file, whatever their order."""
+    return lines.groupBy("source_file").agg(
+        F.max("modified_at").alias("modified_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.xxhash64("value").cast("decimal(20,0)")).cast("decimal(38,0)").alias("checksum"),
+    )
+
+
+def copy_landing_files(spark: SparkSession, source: str, target: str, staging_dir: str) -> int:
+    """Copy the landing files of one folder that another lacks, with the record of their arrivals.
+
+    Each file's lines are counted and summed first and recorded with its arrival, so that
+    ``damaged_files`` can tell whether the copy is whole.  Files that ``target`` already
+    holds are left alone: copying again adds nothing, and a copy that broke off goes on.
+    Lines may change their order within a file.  Returns how many files were copied.
+    """
+    lines = _lines(spark, source)
+    arrivals = read_arrivals(spark, source).select("source_file", "landed_at")
+    held = read_arrivals(spark, target).select("source_file")
+    new = _line_sums(lines).join(arrivals, "source_file", "left").join(held, "source_file", "left_anti")
+    record_arrivals(new.withColumn("landed_at", F.coalesce("landed_at", "modified_at")).coalesce(1), target)
+
+    present = _lines(spark, target).select("source_file").distinct()
+    absent = lines.join(present, "source_file", "left_anti").select("value", "source_file")
+    absent.repartition("source_file").write.partitionBy("source_file").option("lineSep", "\n").text(staging_dir)
+    parts = _staged_parts(spark, staging_dir)
+    for source_file, part in parts.items():
+        _move_into(spark, part, target, source_file)
+    return len(parts)
+
+
+def damaged_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded landing files (source_file) that are missing or do not hold the lines recorded for them."""
+    found = _line_sums(_lines(spark, folder)).select("source_file", F.col("lines").alias("found"), F.col("checksum").alias("found_sum"))
+    whole = F.col("found").eqNullSafe(F.col("lines")) & (F.col("checksum").isNull() | F.col("found_sum").eqNullSafe(F.col("checksum")))
+    return read_arrivals(spark, folder).join(found, "source_file", "left").where(~whole).select("source_file")
+
+
 def landing_manifest(spark: SparkSession, files: list[LandedFile]) -> DataFrame:
     return spark.createDataFrame([(f.entity, f.source_file, f.rows) for f in files], MANIFEST_SCHEMA)
 

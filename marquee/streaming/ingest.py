@@ -40,7 +40,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from marquee.operators.quality import all_hold, failed_rules, holds
 from marquee.schemas import BY_ENTITY, FeedSpec
-from marquee.sources.landing import entity_folder, qualified
+from marquee.sources.landing import entity_folder, file_in, read_arrivals
 
 
 OLDEST_FILE = "36500d"
@@ -135,9 +135,8 @@ def unseen_files(spark: SparkSession, paths: IngestPaths) -> list[str] | None:
     """Landing files that no committed batch has loaded; None before the first run, when all are new."""
     if not _exists(spark, paths.quality):
         return None
-    prefix = qualified(spark, paths.landing) + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths.landing)
-    relative = F.substring(F.col("_metadata.file_path"), len(prefix) + 1, 1 << 20).alias("source_file")
+    relative = file_in(spark, paths.landing).alias("source_file")
     loaded = read_quality(spark, paths).select("source_file")
     return [r["path"] for r in files.select("path", relative).join(loaded, "source_file", "left_anti").collect()]
 
@@ -156,15 +155,16 @@ def evolve_schema(spark: SparkSession, paths: IngestPaths, initial: StructType)
 
 
 def _with_arrival(raw: DataFrame, spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
-    """Landing rows with their file's relative path and arrival time."""
-    prefix = qualified(spark, paths.landing) + "/"
-    path = F.col("_metadata.file_path")
-    return raw.select(
+    """Landing rows with their file's relative path and its recorded arrival, or else its modification time."""
+    rows = raw.select(
         *[F.col(f.name) for f in schema.fields],
-        F.substring(path, len(prefix) + 1, 1 << 20).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        path.alias("_source_file"),
+        file_in(spark, paths.landing).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("_modified_at"),
+        F.col("_metadata.file_path").alias("_source_file"),
     )
+    arrivals = read_arrivals(spark, paths.landing).select("source_file", F.col("landed_at").alias("_recorded_at"))
+    landed_at = F.coalesce("_recorded_at", "_modified_at").alias("landed_at")
+    return rows.join(arrivals, "source_file", "left").select(*schema.names, "source_file", landed_at, "_source_file")
 
 
 def read_landed(spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
