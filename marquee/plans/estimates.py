@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.analytics import paid, with_scalars
@@ -80,24 +80,17 @@ def _shrink(counts: dict[str, int]) -> dict[str, int]:
 def approx_top_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Customers holding at least 1 % of paid tickets, from mergeable per-task summaries.
 
-    Each task summarizes its rows into at most COUNTERS counters; the
-    summaries are summed per customer and shrunk once more.  An estimate is
-    low by at most 0.25 % of all tickets, so reporting estimates of at least
-    0.75 % finds every 1 % customer and no customer under 0.5 %.
+    Each task summarizes its rows into at most COUNTERS counters, low by at most
+    0.25 % of the task's tickets; the summaries are summed per customer.  So a sum is
+    low by at most 0.25 % of all tickets, and reporting sums of at least 0.75 % finds
+    every 1 % customer and no customer under 0.5 %.
     """
     b = conformed(spark, feeds_dir).bookings.filter(paid()).select("customer_id", "tickets_count")
     total = b.agg(F.sum("tickets_count").alias("_total"))
     parts = b.mapInPandas(_summarize, "customer_id string, est long")
     merged = parts.groupBy("customer_id").agg(F.sum("est").alias("est"))
-    # Shrink the merged summary: subtract the (COUNTERS+1)-th largest count.
-    w = Window.orderBy(F.col("est").desc())
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cut = ranked.filter(F.col("_r") == COUNTERS + 1).select(F.col("est").alias("_cut"))
-    cut = cut.unionByName(ranked.limit(0).select(F.lit(0).cast("long").alias("_cut"))).agg(
-        F.coalesce(F.max("_cut"), F.lit(0)).alias("_cut")
-    )
-    kept = with_scalars(with_scalars(ranked.filter(F.col("_r") <= COUNTERS), cut), total)
-    est = (F.col("est") - F.col("_cut")).cast("bigint")
+    kept = with_scalars(merged, total)
+    est = F.col("est").cast("bigint")
     return kept.filter(est >= F.col("_total") * REPORT_SHARE).select(
         "customer_id",
         est.alias("est_tickets"),
