@@ -26,7 +26,6 @@ from marquee.streaming.ingest import landing_stream
 from marquee.streaming.lateness import OpenState, closed_and_open, closing_writer, committed, keep_on_time, latest_event_us, lateness_writer, read_output
 
 HOUR_US = 3_600_000_000
-FILES_PER_BATCH = 512
 EVENT_DAY = StructField("event_day", DateType())
 
 
@@ -40,7 +39,7 @@ def _landed(spark: SparkSession, feeds_dir: str, name: str, entities: list[str])
 def _events(spark: SparkSession, lake: Lakehouse, entity: str, time_col: str) -> DataFrame:
     """Bronze-valid landing rows with their parsed event time in ``_ev``."""
     spec = BY_ENTITY[entity]
-    s = landing_stream(spark, lake.paths(entity), spec.payload_schema(), FILES_PER_BATCH)
+    s = landing_stream(spark, lake.paths(entity), spec.payload_schema())
     return s.filter(all_hold(spec.bronze_rules)).withColumn("_ev", parse_timestamp(time_col))
 
 
