@@ -17,9 +17,7 @@ from marquee.plans.refresh import Lakehouse, land_feeds, new_lakehouse
 from marquee.schemas import BOOKINGS, BY_ENTITY, FEEDS
 from marquee.sources.feeds import read_feed
 from marquee.sources.landing import (
-    LandedFile,
     infer_landing_schema,
-    landing_manifest,
     schema_rows,
     write_landing_files,
 )
@@ -35,7 +33,7 @@ from marquee.operators.quality import all_hold
 from marquee.session import configure
 
 
-def _land(spark: SparkSession, feeds_dir: str, lake: Lakehouse, entity: str, where=None, tag: str = "") -> list[LandedFile]:
+def _land(spark: SparkSession, feeds_dir: str, lake: Lakehouse, entity: str, where=None, tag: str = "") -> DataFrame:
     df = read_feed(spark, feeds_dir, entity)
     if where is not None:
         df = df.filter(where)
@@ -71,8 +69,7 @@ bronze_payments_job = bronze_job("payments")
 def landing_json_write_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write every feed as JSON-lines landing files, one per source_file; the written files."""
     lake = new_lakehouse(spark, "landing")
-    files = land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging", replace=True)
-    return landing_manifest(spark, files)
+    return land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging", replace=True)
 
 
 def _schema_report(spark: SparkSession, feeds_dir: str, drop_null_fields: bool) -> DataFrame:
@@ -136,7 +133,7 @@ def ingest_restart_resume_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     schema = BOOKINGS.payload_schema()
     run_ingest(spark, paths, schema, files_per_batch=100, stop_after_batches=2)
     run_ingest(spark, paths, schema, files_per_batch=100, stop_after_batches=4)
-    run_ingest(spark, paths, schema, files_per_batch=100)
+    run_ingest(spark, paths, schema)
     return read_bronze(spark, paths, schema).groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
@@ -158,7 +155,7 @@ UPSERT_COLUMNS = [
 ]
 
 
-def upsert_stream(spark: SparkSession, lake: Lakehouse, table: str, files_per_batch: int = 64) -> DataFrame:
+def upsert_stream(spark: SparkSession, lake: Lakehouse, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge each micro-batch of bronze-valid booking rows into ``table`` by booking_id; returns its rows.
 
     The whole booking row takes part in the version order, so the newest
