@@ -54,7 +54,15 @@ def _classifier(
     date_col: str,
     gbt: GBTClassifier | None = None,
 ):
-    """Fit a gradient-boosted classifier on rows before the cut-off, score the rest."""
+    """Fit a gradient-boosted classifier on rows before the cut-off, score the rest.
+
+    The few columns it learns from are stored first: fitting reads them many times, and the
+    joins behind them would run again each time.
+    """
+    features = f"{new_run_dir(spark, f'features-{name}')}/rows"
+    df = df.select(key, date_col, "label", *cat, *num)
+    df.write.parquet(features)
+    df = spark.read.schema(df.schema).parquet(features)
     df = df.withColumn("label", F.col("label").cast("double"))
     for c in cat:
         df = df.withColumn(c, F.coalesce(F.col(c).cast("string"), F.lit("<null>")))

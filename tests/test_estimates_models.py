@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -98,6 +99,22 @@ def test_classifiers_rank_held_out_rows(spark, sf_mid, job, prob, floor):
         assert auc >= floor, auc
 
 
+def test_classifier_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = [(k, "2026-03-01" if k % 2 else "2026-05-01", k % 3 // 2, "ab"[k % 5 % 2], float(k % 3)) for k in range(60)]
+    columns = "id long, day string, label int, kind string, size double"
+    df = spark.createDataFrame(rows, columns).mapInPandas(counted, columns)
+    scored = M._classifier(spark, "made-up", df, "id", ["kind"], ["size"], "day", GBTClassifier(maxIter=2, maxDepth=1)).collect()
+    assert {r["id"]: r["label"] for r in scored} == {r[0]: r[2] for r in rows if r[0] % 2 == 0}
+    assert computed.value == len(rows)
+
+
 def test_identity_clusters_link_transitively(spark):
     # Made-up customers: A and B share a phone, B and C share an email in another case.
     feeds = base(
