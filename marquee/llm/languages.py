@@ -9,6 +9,7 @@ by expectation over the same lattices on a bounded number of whole texts of each
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.labelled import in_fold, sample_of_each
-from marquee.llm.lattice import Lattice, Pieces, pieces, units_of
+from marquee.llm.lattice import Lattice, Pieces, Units, pieces, units_of
 from marquee.llm.tokens import tokenizer_path
 from marquee.llm.wordhash import slices
 from marquee.session import new_run_dir
@@ -24,6 +25,8 @@ from marquee.session import new_run_dir
 #: Texts to learn each language from.
 SAMPLE_TEXTS = 500
 ROUNDS = 2
+#: Likelihoods that a task remembers, counted over all languages.
+MOST_LOGS = 4_000_000
 UNKNOWN = "und"
 FOLDS, TEST_FOLD = 5, 0
 
@@ -72,6 +75,31 @@ def fit_languages(sample: DataFrame, model: str) -> tuple[list[str], np.ndarray]
     return languages, weights
 
 
+class UnitLogs:
+    """Log-likelihoods of units in each language, remembered from one slice of text to the next, since words recur."""
+
+    def __init__(self, vocabulary: Pieces, weights: np.ndarray):
+        self.vocabulary, self.weights = vocabulary, weights
+        self.hashes, self.logs = np.zeros(0, np.uint64), np.zeros((0, weights.shape[1]))
+
+    def of(self, units: Units) -> np.ndarray:
+        """One row for each distinct unit, one column for each language."""
+        at = np.searchsorted(self.hashes, units.hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == units.hashes[known]
+        logs, new = np.empty((len(at), self.weights.shape[1])), np.flatnonzero(~known)
+        logs[known] = self.logs[at[known]]
+        if len(new):
+            lattice = Lattice(replace(units, first=units.first[new]), self.vocabulary)
+            logs[new] = np.log(np.maximum(lattice.forward(self.weights)[lattice.last], 1e-300))
+        if self.logs.size + logs[new].size > MOST_LOGS:
+            self.hashes, self.logs = units.hashes, logs
+        else:
+            self.hashes = np.insert(self.hashes, at[new], units.hashes[new])
+            self.logs = np.insert(self.logs, at[new], logs[new], axis=0)
+        return logs
+
+
 def identify_languages(documents: DataFrame, sample: DataFrame, model: str) -> DataFrame:
     """Predict the language of every document from its text, as learned from ``sample`` (text, label).
 
@@ -83,17 +111,16 @@ def identify_languages(documents: DataFrame, sample: DataFrame, model: str) -> D
     languages, weights = fit_languages(sample, model)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, names = pieces(model), np.array([*languages, UNKNOWN])
+        unit_logs, names = UnitLogs(pieces(model), weights), np.array([*languages, UNKNOWN])
         for batch in batches:
             lettered = batch.column(2).to_numpy(zero_copy_only=False)
             for i, j, data, offsets in slices(batch.column(1)):
                 best, score = np.full(j - i, len(languages)), np.zeros(j - i)
                 if len(data) and languages:
                     units = units_of(data, offsets)
-                    lattice = Lattice(units, vocabulary)
-                    unit_logs = np.log(np.maximum(lattice.forward(weights)[lattice.last], 1e-300))
+                    each = unit_logs.of(units)
                     owner = np.repeat(np.arange(j - i), np.diff(units.bounds))
-                    logs = np.stack([np.bincount(owner, unit_logs[units.code, k], minlength=j - i) for k in range(len(languages))], axis=1)
+                    logs = np.stack([np.bincount(owner, each[units.code, k], minlength=j - i) for k in range(len(languages))], axis=1)
                     share = np.exp(logs - logs.max(axis=1, keepdims=True))
                     known = lettered[i:j].astype(bool)
                     best[known] = logs.argmax(axis=1)[known]

@@ -30,6 +30,7 @@ class Units:
     bounds: np.ndarray
     code: np.ndarray
     first: np.ndarray  # for each distinct unit, one that is it
+    hashes: np.ndarray  # of the distinct units, ascending
 
 
 def units_of(data: np.ndarray, offsets: np.ndarray) -> Units:
@@ -50,8 +51,8 @@ def units_of(data: np.ndarray, offsets: np.ndarray) -> Units:
         edges = np.sort(np.concatenate([edges, at]))
     start, end = edges[:-1], edges[1:]
     hashes = ByteHashes(data).of(start, end)
-    _, first, code = np.unique(hashes, return_index=True, return_inverse=True)
-    return Units(data, start, end, np.searchsorted(edges, offsets), code, first)
+    distinct, first, code = np.unique(hashes, return_index=True, return_inverse=True)
+    return Units(data, start, end, np.searchsorted(edges, offsets), code, first, distinct)
 
 
 class Pieces:

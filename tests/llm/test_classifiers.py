@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.labelled import sample_of_each
-from marquee.llm.languages import corpus_languages, identify_languages
+from marquee.llm.languages import UnitLogs, corpus_languages, identify_languages
 from marquee.llm.lattice import Lattice, pieces, units_of
 from marquee.llm.quality import corpus_quality, fit_quality, score_quality
 from marquee.llm.tokens import tokenizer_path
@@ -32,6 +32,23 @@ def test_held_out_languages(spark, data_root):
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] >= 0.99
 
 
+def test_likelihoods_of_recurring_words_are_remembered(monkeypatch):
+    vocabulary, computed = pieces(tokenizer_path("piece_bpe_32k.model")), []
+
+    def counted(units, vocabulary):
+        computed.append(len(units.first))
+        return Lattice(units, vocabulary)
+
+    monkeypatch.setattr("marquee.llm.languages.Lattice", counted)
+    weights = np.stack([vocabulary.weights, vocabulary.weights[::-1]], axis=1)
+    texts = [np.frombuffer(t, np.uint8) for t in (b"one two three", b"two three four", b"four one")]
+    remembered = UnitLogs(vocabulary, weights)
+    for text in texts:
+        units = units_of(text, np.array([0, len(text)]))
+        assert np.array_equal(remembered.of(units), UnitLogs(vocabulary, weights).of(units))
+    assert computed == [3, 3, 1, 3, 2]
+
+
 def test_odd_texts_get_defined_scores(spark, table, prose):
     texts = [None, "", " \n", "123 !!", prose(1, 30), prose(1, 30), prose(2, 20_000)]
     documents, labels = table(texts), spark.createDataFrame([(k, 1, 0) for k in range(7)], "doc_id long, quality int, toxic int")
