@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.operators.quality import all_hold
 from marquee.operators.versions import latest_per_key, version_order
@@ -16,7 +17,7 @@ from marquee.sources.landing import set_aside, write_landing_files
 from marquee.streaming import jobs as J
 from marquee.streaming import streams as S
 from marquee.streaming import streams_sql as Q
-from marquee.streaming.ingest import read_bronze, run_ingest, unseen_files
+from marquee.streaming.ingest import evolve_schema, read_bronze, run_ingest, unseen_files
 from marquee.streaming.merge import current_rows, merge_batch
 
 from feedkit import base, booking, write_feeds
@@ -92,6 +93,18 @@ def test_schema_evolution_reads_old_rows_as_null(spark, sf_small):
     assert sorted(map(tuple, out.collect()), key=str) == want
 
 
+def test_only_files_that_may_hold_new_fields_are_opened_for_their_schema(spark):
+    lake = RF.new_lakehouse(spark, "known-fields")
+    paths = lake.paths("movies")
+    feed = spark.createDataFrame([("M1", "a.json"), ("M2", "b.json")], "movie_id string, source_file string").withColumn("landed_at", F.current_timestamp())
+    write_landing_files(spark, feed.where("movie_id = 'M1'"), "movies", lake.landing_root, lake.store_root)
+    write_landing_files(spark, feed.where("movie_id = 'M2'").withColumn("subtitle", F.lit("x")), "movies", lake.landing_root, lake.store_root)
+    assert [f.rpartition("/")[2] for f in unseen_files(spark, paths, ["movie_id"])] == ["b.json"]
+    initial = StructType([StructField("movie_id", StringType())])
+    assert evolve_schema(spark, paths, initial).names == ["movie_id", "subtitle"]
+    assert unseen_files(spark, paths, ["movie_id", "subtitle"]) == []
+
+
 def test_restart_loads_every_file_once(spark, sf_small):
     out = {r["source_file"]: r["rows"] for r in J.ingest_restart_resume_job(spark, sf_small).collect()}
     assert out == _bronze_counts(spark, sf_small, "bookings")
