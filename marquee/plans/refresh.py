@@ -18,7 +18,7 @@ gold warning counts from ``observe`` on the written plans.
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ from marquee.operators.quality import REPORT_SCHEMA, QualityLedger
 from marquee.plans import gold as gd
 from marquee.plans import silver as sv
 from marquee.plans.catalog import forget_earlier, publish, published, roll_back, stale_versions, store, table_facts
-from marquee.schemas import FEEDS, GOLD_RULES
-from marquee.session import configure, new_run_dir
+from marquee.schemas import FEEDS, GOLD_RULES, FeedSpec
+from marquee.session import configure, new_run_dir, side_by_side
 from marquee.sources.feeds import bronze_batch, bronze_ledgered, read_feed
 from marquee.sources.landing import _fs, write_landing_files
 from marquee.streaming.ingest import IngestPaths, evolve_schema, read_bronze, read_quality, run_ingest
@@ -80,29 +80,31 @@ def land_feeds(
 
     With ``replace``, the files that were there before are set aside.
     """
-    written = []
-    for spec in FEEDS:
+
+    def land(spec: FeedSpec) -> DataFrame:
         df = read_feed(spark, feeds_dir, spec.entity)
         if where is not None:
             df = df.filter(where)
         if prefix:
             df = df.withColumn("source_file", F.concat(F.lit(prefix), "source_file"))
-        written.append(write_landing_files(spark, df, spec.entity, landing_root, f"{staging}/{spec.entity}", replace))
-    return reduce(DataFrame.unionByName, written)
+        return write_landing_files(spark, df, spec.entity, landing_root, f"{staging}/{spec.entity}", replace)
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, [partial(land, spec) for spec in FEEDS]))
 
 
 def ingest_all(lake: Lakehouse, files_per_batch: int | None = None) -> dict[str, DataFrame]:
     """Run every bronze stream until no landing file is new; return the bronze tables."""
     spark = lake.spark
-    bronze = {}
-    for spec in FEEDS:
+
+    def ingest(spec: FeedSpec) -> DataFrame:
         paths = lake.paths(spec.entity)
         schema = evolve_schema(spark, paths, spec.payload_schema())
         run_ingest(spark, paths, schema, files_per_batch)
-        bronze[spec.entity] = read_bronze(spark, paths, schema).select(
+        return read_bronze(spark, paths, schema).select(
             *spec.columns, "source_file", "landed_at", "_source_file", "_ingested_at"
         )
-    return bronze
+
+    return dict(zip([spec.entity for spec in FEEDS], side_by_side(spark, [partial(ingest, spec) for spec in FEEDS])))
 
 
 def bronze_rule_rows(lake: Lakehouse) -> list[tuple]:
@@ -125,20 +127,25 @@ def store_conformed(lake: Lakehouse, bronze: dict[str, DataFrame], ledger: Quali
     spark = lake.spark
     stored: dict[str, tuple[str, str]] = {}
 
-    def put(name: str, df: DataFrame, layer: str) -> DataFrame:
-        stored[name] = layer, store(df, name, lake.tables_root)
-        return spark.read.schema(df.schema).parquet(stored[name][1])
-
-    theaters = put("silver_theaters", sv.silver_theaters(bronze["theaters"], ledger), "silver")
-    movies = put("silver_movies", sv.silver_movies(bronze["movies"], ledger), "silver")
-    customers = put("silver_customers", sv.silver_customers(bronze["customers"], ledger), "silver")
-    payments = put("silver_payments", sv.silver_payments(bronze["payments"], ledger), "silver")
-    shows = put("silver_shows", sv.silver_shows(bronze["shows"], theaters, movies, ledger), "silver")
-    bookings = put(
-        "silver_bookings", sv.silver_bookings(bronze["bookings"], payments, shows, customers, ledger), "silver"
+    def put(layer: str, tables: dict[str, DataFrame]) -> list[DataFrame]:
+        places = side_by_side(spark, [partial(store, df, name, lake.tables_root) for name, df in tables.items()])
+        stored.update({name: (layer, place) for name, place in zip(tables, places)})
+        return [spark.read.schema(df.schema).parquet(place) for df, place in zip(tables.values(), places)]
+
+    theaters, movies, customers, payments = put(
+        "silver",
+        {
+            "silver_theaters": sv.silver_theaters(bronze["theaters"], ledger),
+            "silver_movies": sv.silver_movies(bronze["movies"], ledger),
+            "silver_customers": sv.silver_customers(bronze["customers"], ledger),
+            "silver_payments": sv.silver_payments(bronze["payments"], ledger),
+        },
     )
-    for name, df in gd.gold_tables(shows, bookings).items():
-        put(name, ledger.expect_warn(df, name, [GOLD_RULES[name]]), "gold")
+    [shows] = put("silver", {"silver_shows": sv.silver_shows(bronze["shows"], theaters, movies, ledger)})
+    booked = sv.silver_bookings(bronze["bookings"], payments, shows, customers, ledger)
+    [bookings] = put("silver", {"silver_bookings": booked})
+    gold = gd.gold_tables(shows, bookings)
+    put("gold", {name: ledger.expect_warn(df, name, [GOLD_RULES[name]]) for name, df in gold.items()})
     return stored
 
 
@@ -225,11 +232,13 @@ def refresh_incremental_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def contents(spark: SparkSession, database: str) -> dict[str, tuple]:
     """Rows and a checksum over all rows of each silver and gold table of a snapshot."""
-    found = {}
-    for name in SILVER_ORDER + GOLD_ORDER:
+
+    def content(name: str) -> tuple:
         rows = spark.table(f"{database}.{name}").select(F.xxhash64(F.struct("*")).cast("decimal(20,0)").alias("hash"))
-        found[name] = tuple(rows.agg(F.count("*"), F.sum("hash")).first())
-    return found
+        return tuple(rows.agg(F.count("*"), F.sum("hash")).first())
+
+    names = SILVER_ORDER + GOLD_ORDER
+    return dict(zip(names, side_by_side(spark, [partial(content, name) for name in names])))
 
 
 def refresh_rollback_job(spark: SparkSession, feeds_dir: str, cut: str = "2026-01-01") -> DataFrame:

@@ -83,7 +83,8 @@ def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def file_in(spark: SparkSession, folder: str) -> Column:
     """The path, relative to ``folder``, of the file that a row was read from."""
     # File metadata escapes blanks and the like as URLs do, but leaves plus signs.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.col("_metadata.file_path")
+    path = F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
     return F.substring(path, len(qualified(spark, folder)) + 2, 1 << 20)
 
 
