@@ -7,14 +7,14 @@ never see each other's files, checkpoints or tables.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.versions import version_order
 from marquee.plans.refresh import Lakehouse, land_feeds, new_lakehouse
-from marquee.schemas import BOOKINGS, BY_ENTITY, FEEDS
+from marquee.schemas import BOOKINGS, BY_ENTITY, FEEDS, FeedSpec
 from marquee.sources.feeds import read_feed
 from marquee.sources.landing import (
     infer_landing_schema,
@@ -30,7 +30,7 @@ from marquee.streaming.ingest import (
 )
 from marquee.streaming.merge import current_rows, merge_batch
 from marquee.operators.quality import all_hold
-from marquee.session import configure
+from marquee.session import configure, side_by_side
 
 
 def _land(spark: SparkSession, feeds_dir: str, lake: Lakehouse, entity: str, where=None, tag: str = "") -> DataFrame:
@@ -76,8 +76,8 @@ def _schema_report(spark: SparkSession, feeds_dir: str, drop_null_fields: bool)
     lake = new_lakehouse(spark, "schemas")
     land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging")
     rows = []
-    for spec in FEEDS:
-        inferred = infer_landing_schema(spark, lake.landing_root, spec.entity, drop_null_fields)
+    schemas = side_by_side(spark, [partial(infer_landing_schema, spark, lake.landing_root, spec.entity, drop_null_fields) for spec in FEEDS])
+    for spec, inferred in zip(FEEDS, schemas):
         got = schema_rows(spec.entity, inferred)
         if not drop_null_fields:
             # A declared field that is NULL in every record never appears in a
@@ -141,12 +141,13 @@ def stream_quality_counts_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per landing file: rows, kept, dropped and failures of each bronze rule, from the streams."""
     lake = new_lakehouse(spark, "quality-counts")
     land_feeds(spark, feeds_dir, lake.landing_root, f"{lake.store_root}/staging")
-    frames = []
-    for spec in FEEDS:
+
+    def counts(spec: FeedSpec) -> DataFrame:
         paths = lake.paths(spec.entity)
         run_ingest(spark, paths, spec.payload_schema())
-        frames.append(read_quality(spark, paths).select(F.lit(spec.feed).alias("feed"), "*"))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        return read_quality(spark, paths).select(F.lit(spec.feed).alias("feed"), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, [partial(counts, spec) for spec in FEEDS]))
 
 
 UPSERT_COLUMNS = [

@@ -9,6 +9,7 @@ import pytest
 from marquee.plans import refresh
 from marquee.schemas import FEEDS
 from marquee.session import side_by_side
+from marquee.streaming import jobs
 
 
 @pytest.fixture
@@ -31,6 +32,12 @@ def test_a_refresh_ingests_all_feeds_at_the_same_time(spark, monkeypatch, all_fe
     assert {entity: df.columns[0] for entity, df in bronze.items()} == {spec.entity: spec.columns[0] for spec in FEEDS}
 
 
+def test_quality_counts_ingest_all_feeds_at_the_same_time(spark, monkeypatch, all_feeds):
+    monkeypatch.setattr(jobs, "land_feeds", lambda *_: None)
+    monkeypatch.setattr(jobs, "run_ingest", all_feeds)
+    assert jobs.stream_quality_counts_job(spark, "").count() == 0
+
+
 def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
     for k in range(80):
         (tmp_path / f"day-{k}").mkdir()
