@@ -6,7 +6,7 @@ from threading import Barrier
 
 import pytest
 
-from marquee.plans import refresh
+from marquee.plans import refresh, relocation
 from marquee.schemas import FEEDS
 from marquee.session import side_by_side
 from marquee.streaming import jobs
@@ -38,6 +38,12 @@ def test_quality_counts_ingest_all_feeds_at_the_same_time(spark, monkeypatch, al
     assert jobs.stream_quality_counts_job(spark, "").count() == 0
 
 
+def test_a_move_copies_all_feeds_at_the_same_time(spark, monkeypatch, all_feeds):
+    monkeypatch.setattr(relocation, "copy_landing_files", lambda *_: all_feeds() * 0 + 1)
+    lakes = [refresh.new_lakehouse(spark, name) for name in ("from", "to")]
+    assert relocation.copy_landing(*lakes) == len(FEEDS)
+
+
 def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
     for k in range(80):
         (tmp_path / f"day-{k}").mkdir()
