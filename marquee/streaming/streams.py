@@ -10,6 +10,8 @@ half arrives.  State read by a batch is limited to the lateness allowance.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -19,7 +21,7 @@ from marquee.functions.parsing import parse_timestamp, whole_minutes_between
 from marquee.operators.quality import all_hold
 from marquee.plans.refresh import Lakehouse, new_lakehouse
 from marquee.schemas import BY_ENTITY
-from marquee.session import configure
+from marquee.session import configure, side_by_side
 from marquee.sources.feeds import read_feed
 from marquee.sources.landing import write_landing_files
 from marquee.streaming.ingest import landing_stream
@@ -31,8 +33,11 @@ EVENT_DAY = StructField("event_day", DateType())
 
 def _landed(spark: SparkSession, feeds_dir: str, name: str, entities: list[str]) -> Lakehouse:
     lake = new_lakehouse(spark, name)
-    for e in entities:
-        write_landing_files(spark, read_feed(spark, feeds_dir, e), e, lake.landing_root, f"{lake.store_root}/staging/{e}")
+
+    def land(entity: str) -> DataFrame:
+        return write_landing_files(spark, read_feed(spark, feeds_dir, entity), entity, lake.landing_root, f"{lake.store_root}/staging/{entity}")
+
+    side_by_side(spark, [partial(land, e) for e in entities])
     return lake
 
 
