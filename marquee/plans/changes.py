@@ -18,13 +18,16 @@ def booking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     A NULL payment matches NULL, so a booking's first payment is a delete and an insert.
     ``changed_columns`` is in table order and empty but for updates; ``row`` holds the whole
     new row, NULL for deletes.  Two equal states, empty ones included, give no rows.
+    Both states lie partitioned by booking, which is never NULL, and are joined where they lie.
     """
-    old = before.select(F.struct(*BOOKING_COLUMNS).alias("old"))
-    new = after.select(F.struct(*BOOKING_COLUMNS).alias("row"))
-    same = [F.col(f"old.{k}").eqNullSafe(F.col(f"row.{k}")) for k in KEYS]
+    old = before.select(F.col("booking_id").alias("_old_id"), F.struct(*BOOKING_COLUMNS).alias("old"))
+    new = after.select(F.col("booking_id").alias("_new_id"), F.struct(*BOOKING_COLUMNS).alias("row"))
+    was, now = F.col("old.payment_id"), F.col("row.payment_id")
+    # Written so, the payments are compared within a booking and do not deal out the rows anew.
+    same = (F.col("_old_id") == F.col("_new_id")) & F.coalesce(was == now, was.isNull() & now.isNull())
     differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"row.{c}")), F.lit(c)) for c in BOOKING_COLUMNS if c not in KEYS]
     change = F.when(F.col("old").isNull(), "insert").when(F.col("row").isNull(), "delete").when(F.size("differing") > 0, "update")
-    found = old.join(new, same[0] & same[1], "full").withColumn("differing", F.array_compact(F.array(*differs)))
+    found = old.join(new, same, "full").withColumn("differing", F.array_compact(F.array(*differs)))
     return found.withColumn("change_type", change).where("change_type is not null").select(
         *[F.coalesce(f"row.{k}", f"old.{k}").alias(k) for k in KEYS],
         "change_type",

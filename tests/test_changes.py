@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from marquee.plans.changes import apply_changes, booking_changes
 from marquee.plans.conformed import Conformed
@@ -31,3 +32,17 @@ def test_changes_lead_from_one_state_to_the_other(spark):
     assert spark_rows(apply_changes(before, changes)) == spark_rows(after)
     assert booking_changes(after, after).isEmpty()
     assert booking_changes(after.limit(0), after.limit(0)).isEmpty()
+
+
+def test_states_are_compared_without_dealing_their_rows_out_anew(spark):
+    folder = write_feeds(spark, base(bookings=[booking("BK1")], payments=[payment("PY1", booking_id="BK1")]))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = booking_changes(Conformed(spark, folder, landed_before="2026-06-01").bookings, Conformed(spark, folder).bookings)
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    # Each row is sent by the one id that a version choice or lookup needs, never by booking and payment together.
+    assert keys and not [k for k in keys if "," in k]
