@@ -17,7 +17,7 @@ from marquee.sources.landing import set_aside, write_landing_files
 from marquee.streaming import jobs as J
 from marquee.streaming import streams as S
 from marquee.streaming import streams_sql as Q
-from marquee.streaming.ingest import evolve_schema, read_bronze, run_ingest, unseen_files
+from marquee.streaming.ingest import _exists, evolve_schema, read_bronze, run_ingest, unseen_files
 from marquee.streaming.merge import current_rows, merge_batch
 
 from feedkit import base, booking, write_feeds
@@ -77,6 +77,18 @@ def test_small_batch_writes_little_and_replays_change_nothing(spark, sf_small):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, latest_per_key(rows, "booking_id").collect()), key=str)
 
 
+def test_batches_are_rewritten_together_once_there_are_several(spark):
+    path = f"{RF.new_lakehouse(spark, 'test-compaction').tables_root}/versions"
+    newest = lambda _: [F.col("version").desc()]
+    compacted = []
+    for k in range(20):
+        merge_batch(spark.createDataFrame([("a", k), (f"b{k}", k)], "id string, version long"), k, path, ["id"], newest)
+        compacted += [k] if _exists(spark, f"{path}/upto={k}/_SUCCESS") else []
+    assert compacted == [7, 15]
+    got = current_rows(spark, path, spark.read.parquet(f"{path}/batch=0").schema, ["id"], newest)
+    assert {tuple(r) for r in got.collect()} == {("a", 19), *((f"b{k}", k) for k in range(20))}
+
+
 def test_bronze_keeps_rows_verbatim_with_lineage(spark, sf_small):
     out = J.bronze_customers_job(spark, sf_small)
     feed = read_feed(spark, sf_small, "customers").filter(all_hold(BY_ENTITY["customers"].bronze_rules))
